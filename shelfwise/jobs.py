@@ -9,9 +9,18 @@ read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.plans import rotation
+from shelfwise.functions.costs import QTY
+from shelfwise.functions.dates import as_date
+from shelfwise.operators import documents, stock
+from shelfwise.operators import items as items_ops
+from shelfwise.operators import movements as moves_ops
+from shelfwise.plans import audits, margin, rotation, sales
+from shelfwise.sources import clean
 from shelfwise.sources.tables import Tables
 
 
@@ -29,3 +38,174 @@ def sales_without_stock(spark: SparkSession, source_dir: str, start="2026-02-22"
                         category="4") -> DataFrame:
     """Sales the stock-led rotation loses because the key has no stock that day."""
     return rotation.sales_without_stock(_src(spark, source_dir), start, end, category=category)
+
+
+# --- stock, items and movements -------------------------------------------------------------
+
+def asof_snapshot(spark: SparkSession, source_dir: str, start="2025-12-20", end="2026-01-10",
+                  year_floor=True) -> DataFrame:
+    """Stock per key and day from the latest monthly snapshot not after the day's month."""
+    t = Tables(spark, source_dir)
+    position = stock.stock_position(clean.stock_snapshots(t.stock_snapshots))
+    days = stock.asof_days(position, start, end, year_floor=year_floor)
+    return days.select("company", "store", "warehouse", "item", "day", "stock_month", "available")
+
+
+def stock_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock per key and month with highest unit cost and latest valid dates."""
+    t = Tables(spark, source_dir)
+    return stock.stock_position(clean.stock_snapshots(t.stock_snapshots)).select(
+        "company", "store", "warehouse", "item", "month", "available", "unit_cost", "last_purchase",
+        "last_receipt", "last_sale")
+
+
+def stock_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock value per store and month by three methods."""
+    return stock.stock_valuation(clean.stock_snapshots(Tables(spark, source_dir).stock_snapshots))
+
+
+def item_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per item with variants collapsed and line names attached."""
+    t = Tables(spark, source_dir)
+    return items_ops.item_dimension(clean.item_master(t.item_master), clean.product_lines(t.product_lines))
+
+
+def kit_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost of each kit from its components."""
+    t = Tables(spark, source_dir)
+    return items_ops.kit_cost(clean.kit_parts(t.kit_parts), clean.item_master(t.item_master))
+
+
+def dedupe_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock movements without re-sent copies."""
+    m = clean.stock_moves(Tables(spark, source_dir).stock_moves)
+    return m.select("move_id", "company", "store", "warehouse", "item", "day", "move_type", "direction", "qty",
+                    "cost")
+
+
+def movement_dates(spark: SparkSession, source_dir: str, cutoff="2026-02-15") -> DataFrame:
+    """Latest sale-issue and receipt day per key since 1 January, up to the cut-off."""
+    cutoff_d = as_date(cutoff)
+    m = clean.stock_moves(Tables(spark, source_dir).stock_moves, cutoff_d.replace(month=1, day=1), cutoff_d)
+    return moves_ops.movement_dates(m, cutoff_d)
+
+
+def movement_cogs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost of goods sold per key and day from sale-issue movements."""
+    return moves_ops.movement_cogs(clean.stock_moves(Tables(spark, source_dir).stock_moves))
+
+
+def last_receipt_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit cost of each key's latest goods receipt."""
+    return moves_ops.last_receipt_cost(clean.stock_moves(Tables(spark, source_dir).stock_moves))
+
+
+def rebuild_daily_stock(spark: SparkSession, source_dir: str, month="2026-02-01") -> DataFrame:
+    """Daily stock rebuilt from signed movements on top of the previous month's closing on-hand."""
+    t = Tables(spark, source_dir)
+    first = as_date(month).replace(day=1)
+    prev = (first - dt.timedelta(days=1)).replace(day=1)
+    last = (first + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
+    snaps = clean.stock_snapshots(t.stock_snapshots).where(F.col("month") == F.lit(prev))
+    opening = snaps.groupBy(*moves_ops.KEY).agg(F.sum("on_hand").alias("opening"))
+    moves = clean.stock_moves(t.stock_moves, first, last)
+    return moves_ops.rebuild_daily_stock(moves, opening, first)
+
+
+def last_sale_date(spark: SparkSession, source_dir: str, start="2026-01-10", end="2026-01-31",
+                   scope="year") -> DataFrame:
+    """Running latest sale day per store and item across main warehouses."""
+    return rotation.last_sale_labels(Tables(spark, source_dir).pos_lines, start, end, scope)
+
+
+def normalize_pos_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw POS extract cleaned: trimmed text ('' for NULL), parsed day and time, NULL measures as 0."""
+    pos = clean.pos_lines(Tables(spark, source_dir).pos_lines)
+    text = ["company", "store", "warehouse", "item", "unit", "doc_type"]
+    return pos.select(
+        "line_id", F.coalesce("company", F.lit("")).alias("company"), "day", "time",
+        *[F.coalesce(c, F.lit("")).alias(c) for c in text[1:]],
+        *[F.coalesce(c, F.lit(0).cast(QTY)).cast(QTY).alias(c) for c in ("qty", "gross", "tax", "excise", "cost")],
+        "loaded_at",
+    )
+
+
+# --- sales and margin facts -----------------------------------------------------------------
+
+def sales_by_line(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
+    """Daily sales fact per store, branch, till, day, document, seller, category and line."""
+    t = Tables(spark, source_dir)
+    return sales.sales_by_line(t.pos_lines, t.item_master, t.store_master, start, end)
+
+
+def reconcile_sales_totals(spark: SparkSession, source_dir: str, start="2026-02-22",
+                           end="2026-03-08") -> DataFrame:
+    """Sales fact totals per company and day against the POS lines they came from."""
+    t = Tables(spark, source_dir)
+    fact = sales.sales_by_line(t.pos_lines, t.item_master, t.store_master, start, end)
+    return sales.reconcile_sales_totals(t.pos_lines, t.item_master, fact, start, end)
+
+
+def _margin(spark, source_dir, start, end):
+    t = Tables(spark, source_dir)
+    return margin.margin_lines(t.pos_lines, t.item_master, t.product_lines, t.kit_parts, start, end)
+
+
+def margin_lines(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
+    """Line-level margin fact."""
+    return _margin(spark, source_dir, start, end).select(*margin.COLUMNS)
+
+
+def invoice_margin(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
+    """Margin per invoice and item."""
+    return margin.invoice_margin(_margin(spark, source_dir, start, end))
+
+
+def margin_variation(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
+    """Margin per item and day against the item's previous day with sales."""
+    return margin.margin_variation(_margin(spark, source_dir, start, end))
+
+
+def line_profitability(spark: SparkSession, source_dir: str, start="2026-02-22",
+                       end="2026-03-08") -> DataFrame:
+    """Revenue, cost, profit and margin percent per day, store, category and line."""
+    return margin.line_profitability(_margin(spark, source_dir, start, end))
+
+
+# --- documents and audits -------------------------------------------------------------------
+
+def classify_document_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Document types with their class."""
+    return documents.classify_documents(Tables(spark, source_dir).doc_types)
+
+
+def doc_class_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of document types per class."""
+    return documents.doc_class_counts(documents.classify_documents(Tables(spark, source_dir).doc_types))
+
+
+def unclassified_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """POS lines per unknown or unclassified document type, largest first."""
+    t = Tables(spark, source_dir)
+    return documents.unclassified_documents(t.pos_lines, t.doc_types)
+
+
+def integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Referential audit counts."""
+    t = Tables(spark, source_dir)
+    return audits.integrity_audit(t.item_master, t.product_lines, t.pos_lines, t.stock_snapshots, t.store_master)
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of the POS source per company and warehouse."""
+    return audits.source_profile(Tables(spark, source_dir).pos_lines)
+
+
+def fact_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and totals of the stored rotation fact per company."""
+    return audits.fact_totals(Tables(spark, source_dir).rotation_facts)
+
+
+def ordered_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First 15 rows of the stored rotation fact in key order."""
+    return audits.ordered_preview(Tables(spark, source_dir).rotation_facts)
