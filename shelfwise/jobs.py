@@ -20,6 +20,7 @@ from shelfwise.operators import documents, stock
 from shelfwise.operators import items as items_ops
 from shelfwise.operators import movements as moves_ops
 from shelfwise.plans import audits, margin, rotation, sales
+from shelfwise.plans import rotation_variants as variants
 from shelfwise.sources import clean
 from shelfwise.sources.tables import Tables
 
@@ -209,3 +210,48 @@ def fact_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def ordered_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """First 15 rows of the stored rotation fact in key order."""
     return audits.ordered_preview(Tables(spark, source_dir).rotation_facts)
+
+
+# --- rotation variants ----------------------------------------------------------------------
+
+def rotation_catalog(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08",
+                     category="4") -> DataFrame:
+    """Rotation per item with variants collapsed, retail stores only, zero-stock rows with a cost kept."""
+    return variants.rotation_catalog(_src(spark, source_dir), start, end, category)
+
+
+def rotation_movements(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08",
+                       category="4") -> DataFrame:
+    """Rotation with cost and last dates from stock movements."""
+    t = Tables(spark, source_dir)
+    return variants.rotation_movements(_src(spark, source_dir), t.stock_moves, start, end, category)
+
+
+def rotation_full(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
+    """Rotation per variant with both sides kept and stock-out and idle flags."""
+    t = Tables(spark, source_dir)
+    return variants.rotation_full(t.pos_lines, t.stock_snapshots, start, end)
+
+
+def rotation_sales_led(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
+    """Rotation of the key-days that sold, with that exact month's stock."""
+    t = Tables(spark, source_dir)
+    return variants.rotation_sales_led(t.pos_lines, t.stock_snapshots, start, end)
+
+
+def rotation_store(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
+    """Per store and item rotation against the previous day's snapshot month, with carried last sale."""
+    t = Tables(spark, source_dir)
+    return variants.rotation_store(t.pos_lines, t.stock_snapshots, t.store_master, start, end)
+
+
+def rotation_dashboard(spark: SparkSession, source_dir: str, start="2026-02-01", end="2026-02-28",
+                       as_of=None) -> DataFrame:
+    """Period summary per store and item: sales against the first month's stock."""
+    t = Tables(spark, source_dir)
+    return variants.rotation_dashboard(t.pos_lines, t.stock_snapshots, start, end, as_of)
+
+
+def slow_movers(spark: SparkSession, source_dir: str, day="2026-01-28", threshold=0.05) -> DataFrame:
+    """Stocked items in the stored rotation fact that are not moving."""
+    return variants.slow_movers(Tables(spark, source_dir).rotation_facts, day, threshold)
