@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.costs import QTY
 from shelfwise.functions.dates import as_date
-from shelfwise.operators import documents, stock
+from shelfwise.functions import formats
+from shelfwise.functions.redact import redact
+from shelfwise.functions.text import code
+from shelfwise.operators import documents, monitor, quality, stock
+from shelfwise.operators import ledger as ledger_ops
 from shelfwise.operators import items as items_ops
 from shelfwise.operators import movements as moves_ops
 from shelfwise.plans import audits, margin, rotation, sales
@@ -255,3 +259,209 @@ def rotation_dashboard(spark: SparkSession, source_dir: str, start="2026-02-01",
 def slow_movers(spark: SparkSession, source_dir: str, day="2026-01-28", threshold=0.05) -> DataFrame:
     """Stocked items in the stored rotation fact that are not moving."""
     return variants.slow_movers(Tables(spark, source_dir).rotation_facts, day, threshold)
+
+
+# --- data checks ----------------------------------------------------------------------------
+
+def _pos_day_counts(pos_raw: DataFrame, start=None, end=None, by=("company",)) -> DataFrame:
+    """POS line counts per group and valid day (the raw day filter reaches the scan)."""
+    lines = clean.pos_lines(pos_raw, start, end).where(F.col("day").isNotNull())
+    return lines.groupBy(*by, "day").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def range_stats(spark: SparkSession, source_dir: str, start="2026-01-20", end="2026-01-31") -> DataFrame:
+    """Freshness of the stored rotation fact."""
+    return quality.range_stats(Tables(spark, source_dir).rotation_facts, start, end)
+
+
+def zero_measure(spark: SparkSession, source_dir: str, start="2025-10-01", end="2026-01-28",
+                 measure="revenue") -> DataFrame:
+    """Days of the stored rotation fact whose measure sums to zero."""
+    return quality.zero_measure(Tables(spark, source_dir).rotation_facts, start, end, measure)
+
+
+def yesterday_loaded(spark: SparkSession, source_dir: str, as_of="2026-01-29", start="2026-01-24",
+                     end="2026-01-28") -> DataFrame:
+    """Rows loaded for yesterday per company."""
+    return quality.yesterday_loaded(Tables(spark, source_dir).rotation_facts, as_of, start, end)
+
+
+def volume_anomaly(spark: SparkSession, source_dir: str, start="2025-12-01", end="2026-03-31",
+                   lookback=56, threshold=0.6) -> DataFrame:
+    """Daily POS line counts against the same-weekday median of the previous weeks."""
+    scan_from = as_date(start) - dt.timedelta(days=lookback)
+    counts = _pos_day_counts(Tables(spark, source_dir).pos_lines, scan_from, end)
+    return quality.volume_anomaly(counts, start, end, lookback, threshold)
+
+
+def source_gaps(spark: SparkSession, source_dir: str, start="2025-10-01", end="2026-03-31") -> DataFrame:
+    """POS line counts per company and calendar day, including empty days."""
+    pos = Tables(spark, source_dir).pos_lines
+    companies = pos.select(code("company").alias("company")).distinct()
+    return quality.source_gaps(_pos_day_counts(pos, start, end), companies, start, end)
+
+
+def empty_load_cause(spark: SparkSession, source_dir: str, start="2026-01-01", end="2026-01-28") -> DataFrame:
+    """Cause of each company-day missing from the stored rotation fact."""
+    t = Tables(spark, source_dir)
+    fact = t.rotation_facts
+    return quality.empty_load_cause(_pos_day_counts(t.pos_lines, start, end), fact.select("company", "day"),
+                                    fact.select("company").distinct(), start, end)
+
+
+def _watched_retail(store_master: DataFrame) -> DataFrame:
+    return clean.store_master(store_master).where(F.col("is_retail")).select("company", "store").distinct()
+
+
+def silent_stores(spark: SparkSession, source_dir: str, as_of="2026-03-31", lookback=30) -> DataFrame:
+    """Days since each store last sent POS lines."""
+    t = Tables(spark, source_dir)
+    lo = as_date(as_of) - dt.timedelta(days=lookback - 1)
+    days = clean.pos_lines(t.pos_lines, lo, as_of).select("company", "store", "day").distinct()
+    return quality.silent_stores(days, _watched_retail(t.store_master), as_of, lookback)
+
+
+def missing_stores(spark: SparkSession, source_dir: str, start="2026-01-01", end="2026-01-28") -> DataFrame:
+    """Store-days present in the POS source but absent from the stored rotation fact."""
+    t = Tables(spark, source_dir)
+    src_days = clean.pos_lines(t.pos_lines, start, end).select("company", "day", "store")
+    tgt = t.rotation_facts.where(F.col("day").between(as_date(start), as_date(end)))
+    return quality.missing_stores(src_days, tgt.select("company", "day", code("store").alias("store")))
+
+
+def load_health(spark: SparkSession, source_dir: str, as_of="2026-01-29", pipeline="rotation",
+                range_start="2026-01-20", range_end="2026-01-31", zero_start="2025-10-01",
+                zero_end="2026-01-28", y_start="2026-01-24", y_end="2026-01-28", missing_start="2026-01-01",
+                missing_end="2026-01-28", lookback=30) -> DataFrame:
+    """Overall verdict per company of the rotation load, with the checks that fired."""
+    t = Tables(spark, source_dir)
+    fact = t.rotation_facts
+    y = as_date(as_of) - dt.timedelta(days=1)
+    state = ledger_ops.load_ledger_state(t.load_ledger.where(F.col("pipeline") == pipeline))
+    failed = state.where((F.col("day") == F.lit(y)) & (F.col("status") == ledger_ops.FAILED))
+    stale = quality.range_stats(fact, range_start, range_end, by=["company"]).where("stale")
+    zero = quality.zero_measure(fact, zero_start, zero_end, by=["company"]).where("zero")
+    y_empty = quality.yesterday_loaded(fact, as_of, y_start, y_end).where("warn")
+    lo = as_date(as_of) - dt.timedelta(days=lookback - 1)
+    store_days = clean.pos_lines(t.pos_lines, lo, as_of).select("company", "store", "day").distinct()
+    silent = quality.silent_stores(store_days, _watched_retail(t.store_master), as_of, lookback).where("warn")
+    src_days = clean.pos_lines(t.pos_lines, missing_start, missing_end).select("company", "day", "store")
+    tgt = fact.where(F.col("day").between(as_date(missing_start), as_date(missing_end)))
+    missing = quality.missing_stores(src_days, tgt.select("company", "day", code("store").alias("store")))
+    flags = {"failed": failed, "stale": stale, "zero_measure": zero, "yesterday_empty": y_empty,
+             "silent_store": silent, "missing_store": missing}
+    return quality.load_health(fact.select("company"), flags)
+
+
+# --- load ledger ----------------------------------------------------------------------------
+
+def load_ledger_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest load status per company, pipeline and day."""
+    state = ledger_ops.load_ledger_state(Tables(spark, source_dir).load_ledger)
+    return state.select("company", "pipeline", "day", "status", "rows", "error", "attempts")
+
+
+def reload_plan(spark: SparkSession, source_dir: str, pipeline="rotation", check_start="2025-12-01",
+                check_end="2026-01-28", rolling_start="2026-01-24", rolling_end="2026-01-28") -> DataFrame:
+    """Company-days to load: rolling days united with missing or failed days."""
+    return ledger_ops.reload_plan(Tables(spark, source_dir).load_ledger, pipeline, check_start, check_end,
+                                  rolling_start, rolling_end)
+
+
+def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs, successes, failures and rows loaded per pipeline, parsed from run logs."""
+    return ledger_ops.run_summary(Tables(spark, source_dir).load_ledger)
+
+
+def format_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report text for each run's duration, start delay and row count."""
+    led = Tables(spark, source_dir).load_ledger
+    secs = (F.unix_micros(F.col("ended_at")) - F.unix_micros(F.col("started_at"))) / F.lit(1e6)
+    due = F.to_timestamp(F.date_add(F.col("day"), 1))
+    delay = (F.unix_micros(F.col("started_at")) - F.unix_micros(due)) / F.lit(60e6)
+    return led.select("run_id", formats.duration_text(secs).alias("duration_text"),
+                      formats.delay_text(delay).alias("delay_text"), formats.thousands_dot("rows").alias("rows_text"))
+
+
+def redact_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load errors, run logs and service dumps with secrets masked."""
+    t = Tables(spark, source_dir)
+    led = t.load_ledger
+    parts = [
+        led.select(F.lit("error").alias("source"), F.col("run_id").alias("id"), redact("error").alias("masked")),
+        led.select(F.lit("log_text").alias("source"), F.col("run_id").alias("id"),
+                   redact("log_text").alias("masked")),
+        t.unit_dumps.select(F.lit("text").alias("source"), F.col("dump_id").alias("id"),
+                            redact("text").alias("masked")),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# --- job monitoring -------------------------------------------------------------------------
+
+def validate_job_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The job catalogue with defaults applied and violations listed per row."""
+    v = monitor.validate_job_rules(Tables(spark, source_dir).job_rules)
+    return v.select("job_id", "company", "server", "name", "warn_minutes", "critical_minutes", "errors", "valid")
+
+
+def _jobs(t: Tables) -> DataFrame:
+    return monitor.valid_jobs(t.job_rules)
+
+
+def job_freshness(spark: SparkSession, source_dir: str, now="2026-04-01T06:00:00Z") -> DataFrame:
+    """Minutes since each valid job's dataset was last loaded, and its severity."""
+    t = Tables(spark, source_dir)
+    return monitor.job_freshness(_jobs(t), t.load_ledger, now)
+
+
+def parse_unit_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service-state dumps parsed to one row per dump and unit."""
+    return monitor.parse_unit_states(Tables(spark, source_dir).unit_dumps)
+
+
+def job_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status of each monitored job from the latest dump of its server."""
+    t = Tables(spark, source_dir)
+    s = monitor.job_status(_jobs(t), t.unit_dumps)
+    return s.select("job_id", "company", "server", "observed_at", "delay_minutes", "severity")
+
+
+def open_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Jobs at WARNING or worse, plus servers that gave no dump."""
+    t = Tables(spark, source_dir)
+    jobs = _jobs(t)
+    return monitor.open_incidents(monitor.job_status(jobs, t.unit_dumps), jobs, t.unit_dumps)
+
+
+def incident_changes(spark: SparkSession, source_dir: str, previous_before="2026-03-31T00:00:00Z") -> DataFrame:
+    """Incident changes between the check before a moment and the check on all dumps."""
+    t = Tables(spark, source_dir)
+    jobs = _jobs(t)
+    cut = monitor._ts(previous_before)
+    prev = monitor.job_status(jobs, t.unit_dumps.where(F.col("observed_at") < F.lit(cut)))
+    return monitor.incident_changes(prev, monitor.job_status(jobs, t.unit_dumps))
+
+
+def status_digest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily digest per company of the monitored jobs."""
+    t = Tables(spark, source_dir)
+    jobs = _jobs(t)
+    return monitor.status_digest(monitor.job_status(jobs, t.unit_dumps), jobs.where(F.col("company").isNotNull()))
+
+
+def escalate_persistent(spark: SparkSession, source_dir: str, checks=6) -> DataFrame:
+    """Every job check with its WARNING streak and the escalated severity."""
+    t = Tables(spark, source_dir)
+    return monitor.escalate_persistent(monitor.evaluate_dumps(_jobs(t), t.unit_dumps), checks)
+
+
+def expected_day(spark: SparkSession, source_dir: str, now="2026-03-31T10:00:00Z", utc_offset_hours=-5,
+                 day_offset=1) -> DataFrame:
+    """The data day each job should have loaded by now."""
+    return monitor.expected_day(_jobs(Tables(spark, source_dir)), now, utc_offset_hours, day_offset)
+
+
+def destination_verdict(spark: SparkSession, source_dir: str, day="2026-01-28") -> DataFrame:
+    """Whether each company's expected day landed in the stored rotation fact."""
+    return monitor.destination_verdict(Tables(spark, source_dir).rotation_facts, day)
