@@ -23,9 +23,11 @@ from shelfwise.operators import documents, monitor, quality, stock
 from shelfwise.operators import ledger as ledger_ops
 from shelfwise.operators import items as items_ops
 from shelfwise.operators import movements as moves_ops
-from shelfwise.plans import audits, margin, rotation, sales
+from shelfwise.plans import audits, loads, margin, rotation, sales
 from shelfwise.plans import rotation_variants as variants
 from shelfwise.sources import clean
+from shelfwise.session import work_path
+from shelfwise.sources import writers
 from shelfwise.sources.tables import Tables
 
 
@@ -465,3 +467,69 @@ def expected_day(spark: SparkSession, source_dir: str, now="2026-03-31T10:00:00Z
 def destination_verdict(spark: SparkSession, source_dir: str, day="2026-01-28") -> DataFrame:
     """Whether each company's expected day landed in the stored rotation fact."""
     return monitor.destination_verdict(Tables(spark, source_dir).rotation_facts, day)
+
+
+# --- loads that create their own output tables ----------------------------------------------
+
+def _out(spark: SparkSession, name: str, target: str | None) -> str:
+    return target or work_path(spark, name)
+
+
+def sales_fact_load(spark: SparkSession, source_dir: str, mode="daily", as_of="2026-03-09",
+                    target: str | None = None) -> DataFrame:
+    """Scheduled sales load into the sales table; returns the table after the load.
+
+    ``target`` is the folder holding the sales table, its rollups and the
+    load ledger (a fresh folder under the checkpoint root when not given).
+    """
+    t = Tables(spark, source_dir)
+    root = _out(spark, "sales-load", target)
+    sales_path = f"{root}/sales"
+    loads.sales_fact_load(spark, t.pos_lines, t.item_master, t.store_master, sales_path, f"{root}/ledger",
+                          f"{root}/rollups", mode, as_of).checkpoint(eager=True)
+    return writers.read_table(spark, sales_path, loads.SALES_SCHEMA).select(
+        "company", "store", "branch", "till", "day", "doc_type", "doc_no", "seller", "category", "line1", "net",
+        "gross")
+
+
+def margin_fact_load(spark: SparkSession, source_dir: str, mode="weekly", as_of="2026-03-09",
+                     target: str | None = None) -> DataFrame:
+    """Scheduled margin load into the margin table; returns the table after the load."""
+    t = Tables(spark, source_dir)
+    root = _out(spark, "margin-load", target)
+    loads.margin_fact_load(spark, t.pos_lines, t.item_master, t.product_lines, t.kit_parts, f"{root}/margin",
+                           f"{root}/ledger", mode, as_of).checkpoint(eager=True)
+    return writers.read_table(spark, f"{root}/margin", loads.MARGIN_SCHEMA).select(
+        "line_id", "company", "day", "revenue", "cost")
+
+
+def refresh_rollup(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08",
+                   target: str | None = None) -> DataFrame:
+    """Sales fact for a range, then its daily and monthly store rollups refreshed in dependency order."""
+    t = Tables(spark, source_dir)
+    root = _out(spark, "rollups", target)
+    fact = sales.sales_by_line(t.pos_lines, t.item_master, t.store_master, start, end)
+    return loads.refresh_store_rollup(spark, fact, root, start, end)
+
+
+def classify_and_store_document_types(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Classify document types and upsert them by code into the document type table."""
+    classified = documents.classify_documents(Tables(spark, source_dir).doc_types)
+    return loads.upsert_table(spark, _out(spark, "doc-types", target), classified, loads.DOC_TYPE_SCHEMA, ["code"])
+
+
+def store_load_ledger_state(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Latest status per company, pipeline and day, upserted into the ledger state table."""
+    state = load_ledger_state(spark, source_dir)
+    return loads.upsert_table(spark, _out(spark, "ledger-state", target), state, loads.LEDGER_STATE_SCHEMA,
+                              ["company", "pipeline", "day"])
+
+
+def write_monthly(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The stored rotation fact written by month, with row counts verified per month."""
+    return loads.write_monthly(spark, Tables(spark, source_dir).rotation_facts, _out(spark, "monthly", target))
+
+
+def evolve_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored rotation fact brought to the declared schema (renames first, then added defaults)."""
+    return loads.evolve_schema(Tables(spark, source_dir).rotation_facts)

@@ -112,35 +112,36 @@ def parse_exit_time(text) -> Column:
     return F.when(ok, F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
 
 
-def parse_unit_states(dumps: DataFrame) -> DataFrame:
-    """One row per dump and unit: result, exit status, exit time (UTC) and active state.
+UNIT_STATE = "struct<unit:string,result:string,exit_status:int,exit_at:timestamp,active_state:string>"
+
+
+def unit_states(text) -> Column:
+    """The units of one dump as an array of structs, computed within the row (no shuffle).
 
     Blocks are split at blank lines; within a block a repeated key keeps its
-    last value; blocks without an ``Id`` are dropped. When a unit appears in
-    two blocks of one dump, the later block wins.
+    last value; blocks without an ``Id`` are dropped; when a unit appears in
+    two blocks, the later block wins.
     """
-    blocks = dumps.select("dump_id", "server", "observed_at",
-                          F.posexplode(F.split(F.col("text"), r"\r?\n[ \t]*\r?\n")).alias("pos", "block"))
-    parsed = blocks.select(
-        "dump_id", "server", "observed_at", "pos",
-        _key_value(F.col("block"), "Id").alias("unit"),
-        _key_value(F.col("block"), "Result").alias("_result"),
-        _key_value(F.col("block"), "ExecMainStatus").alias("_status"),
-        _key_value(F.col("block"), "ExecMainExitTimestamp").alias("_exit"),
-        _key_value(F.col("block"), "ActiveState").alias("active_state"),
-    ).where(~_blank(F.col("unit")))
-    latest = parsed.groupBy("dump_id", "unit").agg(F.max_by(F.struct("*"), F.col("pos")).alias("b"))
-
-    def b(name: str) -> Column:
-        return F.col(f"b.{name}")
-
-    return latest.select(
-        "dump_id", b("server").alias("server"), b("observed_at").alias("observed_at"), "unit",
-        F.when(_blank(b("_result")), F.lit("unknown")).otherwise(b("_result")).alias("result"),
-        F.when(b("_status").rlike(r"^[+-]?\d+$"), b("_status").try_cast("int")).alias("exit_status"),
-        parse_exit_time(b("_exit")).alias("exit_at"),
-        b("active_state").alias("active_state"),
-    )
+    blocks = F.split(F.col(text) if isinstance(text, str) else text, r"\r?\n[ \t]*\r?\n")
+    parsed = F.transform(blocks, lambda blk: F.struct(
+        _key_value(blk, "Id").alias("unit"),
+        F.when(_blank(_key_value(blk, "Result")), F.lit("unknown")).otherwise(_key_value(blk, "Result"))
+        .alias("result"),
+        F.when(_key_value(blk, "ExecMainStatus").rlike(r"^[+-]?\d+$"),
+               _key_value(blk, "ExecMainStatus").try_cast("int")).alias("exit_status"),
+        parse_exit_time(_key_value(blk, "ExecMainExitTimestamp")).alias("exit_at"),
+        _key_value(blk, "ActiveState").alias("active_state"),
+    ))
+    with_id = F.filter(parsed, lambda s: ~_blank(s["unit"]))
+    return F.filter(with_id, lambda s, i: ~F.exists(
+        F.slice(with_id, i + 2, F.greatest(F.size(with_id) - i - 1, F.lit(1))),
+        lambda later: later["unit"] == s["unit"]) | (i + 1 == F.size(with_id)))
+
+
+def parse_unit_states(dumps: DataFrame) -> DataFrame:
+    """One row per dump and unit: result, exit status, exit time (UTC) and active state."""
+    return dumps.select("dump_id", "server", "observed_at", F.explode(unit_states("text")).alias("u")).select(
+        "dump_id", "server", "observed_at", "u.unit", "u.result", "u.exit_status", "u.exit_at", "u.active_state")
 
 
 # --- evaluation -------------------------------------------------------------------------------
@@ -186,9 +187,11 @@ def evaluate_dumps(jobs: DataFrame, dumps: DataFrame) -> DataFrame:
     """
     with_unit = jobs.where(~_blank(F.col("unit"))).select(
         "job_id", "company", "server", F.btrim("unit").alias("unit"), "warn_minutes", "critical_minutes")
-    checks = with_unit.join(dumps.select("dump_id", "server", "observed_at"), "server")
-    states = parse_unit_states(dumps).select("dump_id", "unit", "result", "exit_status", "exit_at", "active_state")
-    rows = checks.join(states, ["dump_id", "unit"], "left")
+    checks = with_unit.join(dumps.select("dump_id", "server", "observed_at", unit_states("text").alias("_units")),
+                            "server")
+    found = F.try_element_at(F.filter("_units", lambda u: u["unit"] == F.col("unit")), F.lit(1))
+    rows = checks.select("*", found.alias("_u")).select(
+        "*", *[F.col("_u")[c].alias(c) for c in ("result", "exit_status", "exit_at", "active_state")])
     delay = minutes_between(F.col("observed_at"), F.col("exit_at"))
     missing = F.col("result").isNull()
     severity = (F.when(missing | (F.col("result") != "success"), F.lit(CRITICAL))
