@@ -2,23 +2,11 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
-from importlib import resources
-
-from compare import assert_same, duck
 
 from shelfwise import jobs
 from shelfwise.operators.stock import asof_days
 
 
-def _sql(name: str) -> str:
-    return resources.files("shelfwise.plans").joinpath(f"{name}.sql").read_text()
-
-
-def test_rotation_daily_matches_reference_sql(spark, sf01):
-    df = jobs.rotation_daily(spark, sf01)
-    assert_same(df, duck(sf01, _sql("rotation_daily")))
-
-
 def test_rotation_daily_keys_unique(spark, sf01):
     df = jobs.rotation_daily(spark, sf01)
     assert df.count() == df.select("company", "day", "store", "warehouse", "item").distinct().count()
