@@ -34,7 +34,10 @@ def rank(sev) -> Column:
 
 def severity_of_rank(r) -> Column:
     r = F.col(r) if isinstance(r, str) else r
-    return F.element_at(F.array(*[F.lit(s) for s in SEVERITY_ORDER]), r + 1)
+    expr = None
+    for i, name in enumerate(SEVERITY_ORDER):
+        expr = F.when(r == i, F.lit(name)) if expr is None else expr.when(r == i, F.lit(name))
+    return expr
 
 
 def _blank(c: Column) -> Column:
