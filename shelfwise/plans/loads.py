@@ -105,7 +105,7 @@ def _incoming_fact(src: RotationSources, start, end) -> DataFrame:
 
 
 def _stored_days(spark: SparkSession, path: str, start, end) -> DataFrame:
-    return writers.read_table(spark, path, FACT_SCHEMA).where(F.col("day").between(date_lit(start), date_lit(end)))
+    return writers.read_days(spark, path, FACT_SCHEMA, as_date(start), as_date(end))
 
 
 def daily_rotation_load(spark: SparkSession, src: RotationSources, fact_path: str, ledger_path: str,
@@ -119,8 +119,8 @@ def daily_rotation_load(spark: SparkSession, src: RotationSources, fact_path: st
     merged = merge.upsert_protected(_stored_days(spark, fact_path, y, y), _incoming_fact(src, y, y))
     merged = merged.checkpoint(eager=True)
     counts = merge.lock_counts(merged, F.col("day") == date_lit(y)).checkpoint(eager=True)
-    locked = merge.lock_rows(merged, F.col("day") == date_lit(y))
-    writers.replace_partitions(spark, fact_path, locked, FACT_SCHEMA, PARTITIONS)
+    locked = merge.lock_rows(merged, F.col("day") == date_lit(y)).checkpoint(eager=True)
+    writers.replace_partitions(spark, fact_path, locked, FACT_SCHEMA, PARTITIONS, staged=True)
     record_runs(spark, ledger_path, _day_counts(locked), "rotation", started)
     return counts
 
@@ -135,7 +135,7 @@ def rolling_rotation_reload(spark: SparkSession, src: RotationSources, fact_path
     merged = merge.merge(_stored_days(spark, fact_path, lo, y), _incoming_fact(src, lo, y), merge.FACT_KEY,
                          preserve, protect_if_locked=False, new_lock=False)
     merged = merged.checkpoint(eager=True)
-    writers.replace_partitions(spark, fact_path, merged, FACT_SCHEMA, PARTITIONS)
+    writers.replace_partitions(spark, fact_path, merged, FACT_SCHEMA, PARTITIONS, staged=True)
     record_runs(spark, ledger_path, _day_counts(merged), "rotation", started)
 
 
@@ -155,7 +155,8 @@ def lock_snapshot(spark: SparkSession, fact_path: str, day) -> DataFrame:
     d = as_date(day)
     stored = _stored_days(spark, fact_path, d, d).checkpoint(eager=True)
     counts = merge.lock_counts(stored, F.lit(True)).checkpoint(eager=True)
-    writers.replace_partitions(spark, fact_path, merge.lock_rows(stored, F.lit(True)), FACT_SCHEMA, PARTITIONS)
+    locked = merge.lock_rows(stored, F.lit(True)).checkpoint(eager=True)
+    writers.replace_partitions(spark, fact_path, locked, FACT_SCHEMA, PARTITIONS, staged=True)
     return counts
 
 
@@ -168,14 +169,14 @@ def reprocess_day(spark: SparkSession, pos_raw: DataFrame, snap_raw: DataFrame,
     d = as_date(day)
     refresh = force or d == as_date(as_of) - dt.timedelta(days=1)
     source = rotation_store(pos_raw, snap_raw, store_master, d, d).select(*STORE_FACT_SCHEMA.fieldNames())
-    stored = (writers.read_table(spark, store_path, STORE_FACT_SCHEMA).where(F.col("day") == date_lit(d))
-              .checkpoint(eager=True))
+    stored = writers.read_days(spark, store_path, STORE_FACT_SCHEMA, d, d).checkpoint(eager=True)
     first_load = source.select("company", "day").distinct().join(
         stored.select("company", "day").distinct(), ["company", "day"], "left_anti")
     rebuilt = merge.reprocess_rows(source, stored, first_load, refresh=refresh).checkpoint(eager=True)
     touched = stored.select("company", "day").unionByName(source.select("company", "day")).distinct()
-    writers.replace_partitions(spark, store_path, rebuilt, STORE_FACT_SCHEMA, PARTITIONS, touched=touched)
-    return writers.read_table(spark, store_path, STORE_FACT_SCHEMA).where(F.col("day") == date_lit(d))
+    writers.replace_partitions(spark, store_path, rebuilt, STORE_FACT_SCHEMA, PARTITIONS, touched=touched,
+                               staged=True)
+    return writers.read_days(spark, store_path, STORE_FACT_SCHEMA, d, d)
 
 
 def sales_fact_load(spark: SparkSession, pos_raw: DataFrame, item_master: DataFrame, store_master: DataFrame,
@@ -189,12 +190,12 @@ def sales_fact_load(spark: SparkSession, pos_raw: DataFrame, item_master: DataFr
     lo, hi = run_window(mode, as_of, start, end)
     writers.ensure_table(spark, sales_path, SALES_SCHEMA, PARTITIONS)
     fact = sales.sales_by_line(pos_raw, item_master, store_master, lo, hi)
-    n = writers.replace_partitions(spark, sales_path, fact, SALES_SCHEMA, PARTITIONS)
+    writers.replace_partitions(spark, sales_path, fact, SALES_SCHEMA, PARTITIONS)
     stored = writers.read_table(spark, sales_path, SALES_SCHEMA)
     refresh_store_rollup(spark, stored, rollup_path, lo, hi)
     loaded = _day_counts(stored.where(F.col("day").between(date_lit(lo), date_lit(hi))))
     record_runs(spark, ledger_path, loaded, "sales", started)
-    return post_load_health(stored, loaded, lo, hi, "net", ok=n >= 0)
+    return post_load_health(stored, loaded, lo, hi, "net")
 
 
 def margin_fact_load(spark: SparkSession, pos_raw: DataFrame, item_master: DataFrame, product_lines: DataFrame,
@@ -205,11 +206,11 @@ def margin_fact_load(spark: SparkSession, pos_raw: DataFrame, item_master: DataF
     lo, hi = run_window(mode, as_of, start, end)
     writers.ensure_table(spark, margin_path, MARGIN_SCHEMA, PARTITIONS)
     lines = margin.margin_lines(pos_raw, item_master, product_lines, kit_parts, lo, hi)
-    n = writers.replace_partitions(spark, margin_path, lines, MARGIN_SCHEMA, PARTITIONS)
+    writers.replace_partitions(spark, margin_path, lines, MARGIN_SCHEMA, PARTITIONS)
     stored = writers.read_table(spark, margin_path, MARGIN_SCHEMA)
     loaded = _day_counts(stored.where(F.col("day").between(date_lit(lo), date_lit(hi))))
     record_runs(spark, ledger_path, loaded, "margin", started)
-    return post_load_health(stored, loaded, lo, hi, "revenue", ok=n >= 0)
+    return post_load_health(stored, loaded, lo, hi, "revenue")
 
 
 def post_load_health(stored: DataFrame, loaded: DataFrame, lo, hi, measure: str, ok: bool = True) -> DataFrame:
@@ -277,9 +278,9 @@ def apply_retention(spark: SparkSession, ledger_path: str, as_of, retention_days
     """
     ledger = writers.read_table(spark, ledger_path, LEDGER_SCHEMA).checkpoint(eager=True)
     counts = ledger_ops.retention_counts(ledger, as_of, retention_days).checkpoint(eager=True)
-    kept = ledger.where(~ledger_ops.expired(as_of, retention_days))
+    kept = ledger.where(~ledger_ops.expired(as_of, retention_days)).checkpoint(eager=True)
     writers.replace_partitions(spark, ledger_path, kept, LEDGER_SCHEMA, ["pipeline"],
-                               touched=ledger.select("pipeline").distinct())
+                               touched=ledger.select("pipeline").distinct(), staged=True)
     return counts
 
 

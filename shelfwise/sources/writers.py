@@ -17,6 +17,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,38 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_partitions(spark: SparkSession, path: str, schema: StructType, values: dict[str, list]) -> DataFrame:
+    """Read only the listed partition values of a partitioned table, by path glob.
+
+    ``values`` maps each partition column, in folder order, to the values to
+    read (``None`` for all). Only the matching folders are listed, so the
+    cost of opening the table follows the window read, not the table's
+    history. A glob that matches nothing gives an empty table.
+    """
+    parts = []
+    for col, vals in values.items():
+        if vals is None:
+            parts.append(f"{col}=*")
+        else:
+            texts = sorted({v.isoformat() if isinstance(v, dt.date) else str(v) for v in vals})
+            if not texts:
+                return spark.createDataFrame([], schema)
+            parts.append(f"{col}={texts[0]}" if len(texts) == 1 else f"{col}={{{','.join(texts)}}}")
+    pattern = f"{path.rstrip('/')}/{'/'.join(parts)}"
+    try:
+        df = spark.read.schema(schema).option("basePath", path).parquet(pattern)
+        return df.select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def read_days(spark: SparkSession, path: str, schema: StructType, start, end) -> DataFrame:
+    """The company-day partitions of ``[start, end]`` of a table partitioned by company and day."""
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    return read_partitions(spark, path, schema, {"company": None, "day": days}).where(
+        F.col("day").between(F.lit(start), F.lit(end)))
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_cols=(), recreate: bool = False) -> None:
     """Create an empty table with the declared schema when absent (or always, with ``recreate``)."""
     if not recreate:
@@ -47,22 +80,31 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, schema: StructType, partition_cols,
-                       touched: DataFrame | None = None) -> int:
+                       touched: DataFrame | None = None, staged: bool = False) -> None:
     """Replace the partitions present in ``rows``; also empty the ``touched`` partitions that got no rows.
 
     ``touched`` holds the partition values the caller rewrote (one row per
-    partition). Returns the number of rows written.
+    partition). ``staged=True`` says ``rows`` is already checkpointed.
     """
     checkpoint_root(spark)
-    staged = conform(rows, schema).checkpoint(eager=True)
-    n = staged.count()
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    staged = conform(rows, schema) if staged else conform(rows, schema).checkpoint(eager=True)
+    (rebalanced(staged, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
     if touched is not None:
         written = staged.select(*partition_cols).distinct()
         emptied = touched.select(*partition_cols).distinct().join(written, list(partition_cols), "left_anti")
         _empty_partitions(spark, path, schema, partition_cols, emptied)
-    return n
+
+
+def rebalanced(df: DataFrame, partition_cols) -> DataFrame:
+    """Rows grouped by output partition before a partitioned write.
+
+    The ``rebalance`` hint shuffles by the partition columns, so each table
+    partition is written by few tasks (few files, not one per task and
+    partition); adaptive execution splits a partition too large for one task
+    and merges small ones.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
 
 
 def _sql_literal(v) -> str:
@@ -103,4 +145,5 @@ def _empty_partitions(spark: SparkSession, path: str, schema: StructType, partit
 
 def append(rows: DataFrame, path: str, schema: StructType, partition_cols=()) -> None:
     """Append rows with no deduplication."""
-    conform(rows, schema).write.mode("append").partitionBy(*partition_cols).parquet(path)
+    rebalanced(conform(rows, schema), list(partition_cols)).write.mode("append").partitionBy(
+        *partition_cols).parquet(path)
