@@ -533,3 +533,9 @@ def write_monthly(spark: SparkSession, source_dir: str, target: str | None = Non
 def evolve_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored rotation fact brought to the declared schema (renames first, then added defaults)."""
     return loads.evolve_schema(Tables(spark, source_dir).rotation_facts)
+
+
+def store_day_sales(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
+    """Documents, net and gross per company, day and store: the daily rollup of the sales fact."""
+    t = Tables(spark, source_dir)
+    return loads.store_day_rollup(sales.sales_by_line(t.pos_lines, t.item_master, t.store_master, start, end))
