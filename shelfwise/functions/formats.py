@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,13 +11,36 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _one_decimal(value: float, unit: str) -> str:
+    return f"{value:.1f}{unit}"
+
+
+def _duration_series(seconds: pd.Series) -> pd.Series:
+    # One decimal, rounded from the exact binary value (2.15 is stored just below 2.15, so 2.1),
+    # as Python formatting does; JVM formatting rounds the shortest decimal form instead.
+    def fmt(s):
+        if pd.isna(s):
+            return None
+        if s < 60:
+            return _one_decimal(s, "s")
+        if s < 3600:
+            return _one_decimal(s / 60, "m")
+        return _one_decimal(s / 3600, "h")
+    return seconds.map(fmt)
+
+
 def duration_text(seconds) -> Column:
-    """Seconds as ``45.0s`` under a minute, ``12.5m`` under an hour, else ``1.5h``; NULL stays NULL."""
-    s = _col(seconds).cast("double")
-    return (F.when(s.isNull(), F.lit(None).cast("string"))
-            .when(s < 60, F.format_string("%.1fs", s))
-            .when(s < 3600, F.format_string("%.1fm", s / 60))
-            .otherwise(F.format_string("%.1fh", s / 3600)))
+    """Seconds as ``45.0s`` under a minute, ``12.5m`` under an hour, else ``1.5h``; NULL stays NULL.
+
+    Used on run logs (one row per load run), so the vectorized Python step is small.
+    """
+    global _DURATION_UDF
+    if _DURATION_UDF is None:
+        _DURATION_UDF = F.pandas_udf(_duration_series, "string")
+    return _DURATION_UDF(_col(seconds).cast("double"))
+
+
+_DURATION_UDF = None
 
 
 def delay_text(minutes) -> Column:
