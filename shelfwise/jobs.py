@@ -126,14 +126,16 @@ def last_sale_date(spark: SparkSession, source_dir: str, start="2026-01-10", end
 
 
 def normalize_pos_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw POS extract cleaned: trimmed text ('' for NULL), parsed day and time, NULL measures as 0."""
+    """The raw POS extract cleaned: trimmed text ('' for NULL), parsed day and time, NULL measures as 0.
+
+    The load time stays on the cleaned lines (``clean.pos_lines``); this report shows the cleaned values.
+    """
     pos = clean.pos_lines(Tables(spark, source_dir).pos_lines)
     text = ["company", "store", "warehouse", "item", "unit", "doc_type"]
     return pos.select(
         "line_id", F.coalesce("company", F.lit("")).alias("company"), "day", "time",
         *[F.coalesce(c, F.lit("")).alias(c) for c in text[1:]],
         *[F.coalesce(c, F.lit(0).cast(QTY)).cast(QTY).alias(c) for c in ("qty", "gross", "tax", "excise", "cost")],
-        "loaded_at",
     )
 
 
