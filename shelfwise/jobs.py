@@ -93,7 +93,8 @@ def dedupe_moves(spark: SparkSession, source_dir: str) -> DataFrame:
 def movement_dates(spark: SparkSession, source_dir: str, cutoff="2026-02-15") -> DataFrame:
     """Latest sale-issue and receipt day per key since 1 January, up to the cut-off."""
     cutoff_d = as_date(cutoff)
-    m = clean.stock_moves(Tables(spark, source_dir).stock_moves, cutoff_d.replace(month=1, day=1), cutoff_d)
+    m = clean.stock_moves(Tables(spark, source_dir).stock_moves, cutoff_d.replace(month=1, day=1), cutoff_d,
+                          dedupe=False)
     return moves_ops.movement_dates(m, cutoff_d)
 
 
@@ -104,7 +105,7 @@ def movement_cogs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def last_receipt_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unit cost of each key's latest goods receipt."""
-    return moves_ops.last_receipt_cost(clean.stock_moves(Tables(spark, source_dir).stock_moves))
+    return moves_ops.last_receipt_cost(clean.stock_moves(Tables(spark, source_dir).stock_moves, dedupe=False))
 
 
 def rebuild_daily_stock(spark: SparkSession, source_dir: str, month="2026-02-01") -> DataFrame:

@@ -97,7 +97,7 @@ def rotation_movements(src: RotationSources, moves_raw: DataFrame, start, end, c
     items = clean.item_master(src.item_master)
     grid = rotation_stock(src.stock_snapshots, items, start, end, category, True)
     rows = grid.join(rotation_sales(src.pos_lines, start, end), [*KEY, "day"], "left")
-    moves = clean.stock_moves(moves_raw).where(F.col("day") <= date_lit(end))
+    moves = clean.stock_moves(moves_raw, until=end).where(F.col("day").isNotNull())
     mdays = _move_days(moves)
     # Movement days of keys in the grid only; the grid rows carry _out = true.
     grid_rows = rows.select(*KEY, "day", F.lit(True).alias("_out"), "qty_sold", "revenue",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.costs import MONEY, QTY
-from shelfwise.functions.dates import parse_day, parse_hhmm, parse_month, raw_day_between
+from shelfwise.functions.dates import day_text, parse_day, parse_hhmm, parse_month, raw_day_between
 from shelfwise.functions.text import clean_name, code
 
 POS_CODES = (
@@ -66,16 +66,21 @@ def stock_snapshots(raw: DataFrame) -> DataFrame:
     )
 
 
-def stock_moves(raw: DataFrame, start=None, end=None) -> DataFrame:
+def stock_moves(raw: DataFrame, start=None, end=None, until=None, dedupe: bool = True) -> DataFrame:
     """Movements without re-sent copies (one row per ``move_id``), trimmed, with a parsed day.
 
     The table promises that rows sharing a ``move_id`` are identical, so one
-    shuffle on ``move_id`` removes the copies. With a range, the raw day
-    filter is applied before that shuffle.
+    shuffle on ``move_id`` removes the copies. With a range (or an ``until``
+    day), the raw day filter is applied before that shuffle. Consumers that
+    only take latest dates or highest costs give the same result with the
+    copies, and pass ``dedupe=False`` to skip the shuffle.
     """
     if start is not None:
         raw = raw.where(raw_day_between("day", start, end))
-    deduped = raw.dropDuplicates(["move_id"])
+    elif until is not None:
+        # Valid days are eight-digit text, so text order is day order and this bound reaches the scan.
+        raw = raw.where(F.col("day") <= F.lit(day_text(until)))
+    deduped = raw.dropDuplicates(["move_id"]) if dedupe else raw
     df = deduped.select(
         F.col("move_id"),
         *[code(c).alias(c) for c in ("company", "store", "warehouse", "item", "variant")],
