@@ -142,10 +142,16 @@ def normalize_pos_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- sales and margin facts -----------------------------------------------------------------
 
-def sales_by_line(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
-    """Daily sales fact per store, branch, till, day, document, seller, category and line."""
+def sales_by_line(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08",
+                  target: str | None = None) -> DataFrame:
+    """Daily sales fact per store, branch, till, day, document, seller, category and line.
+
+    With ``target``, the range is loaded into the sales table there (see ``sales_fact_load`` for the
+    scheduled load with checks and ledger) and the stored rows of the range are returned.
+    """
     t = Tables(spark, source_dir)
-    return sales.sales_by_line(t.pos_lines, t.item_master, t.store_master, start, end)
+    fact = sales.sales_by_line(t.pos_lines, t.item_master, t.store_master, start, end)
+    return _replace_days(spark, fact, target, start, end)
 
 
 def reconcile_sales_totals(spark: SparkSession, source_dir: str, start="2026-02-22",
@@ -161,9 +167,10 @@ def _margin(spark, source_dir, start, end):
     return margin.margin_lines(t.pos_lines, t.item_master, t.product_lines, t.kit_parts, start, end)
 
 
-def margin_lines(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
-    """Line-level margin fact."""
-    return _margin(spark, source_dir, start, end).select(*margin.COLUMNS)
+def margin_lines(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08",
+                 target: str | None = None) -> DataFrame:
+    """Line-level margin fact; with ``target``, written over its company-days there and read back."""
+    return _replace_days(spark, _margin(spark, source_dir, start, end).select(*margin.COLUMNS), target, start, end)
 
 
 def invoice_margin(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
@@ -224,9 +231,23 @@ def ordered_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- rotation variants ----------------------------------------------------------------------
 
 def rotation_catalog(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08",
-                     category="4") -> DataFrame:
-    """Rotation per item with variants collapsed, retail stores only, zero-stock rows with a cost kept."""
-    return variants.rotation_catalog(_src(spark, source_dir), start, end, category)
+                     category="4", target: str | None = None) -> DataFrame:
+    """Rotation per item with variants collapsed, retail stores only, zero-stock rows with a cost kept.
+
+    With ``target``, the loaded company-days of the catalog rotation table there are replaced and the
+    stored rows of the range are returned.
+    """
+    rows = variants.rotation_catalog(_src(spark, source_dir), start, end, category)
+    return _replace_days(spark, rows, target, start, end)
+
+
+def _replace_days(spark: SparkSession, rows: DataFrame, target: str | None, start, end) -> DataFrame:
+    """Without a target, the rows; with one, the rows written over their company-days and read back."""
+    if target is None:
+        return rows
+    schema = rows.schema
+    writers.replace_partitions(spark, target, rows, schema, loads.PARTITIONS)
+    return writers.read_days(spark, target, schema, as_date(start), as_date(end))
 
 
 def rotation_movements(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08",
@@ -373,9 +394,15 @@ def reload_plan(spark: SparkSession, source_dir: str, pipeline="rotation", check
                                   rolling_start, rolling_end)
 
 
-def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Runs, successes, failures and rows loaded per pipeline, parsed from run logs."""
-    return ledger_ops.run_summary(Tables(spark, source_dir).load_ledger)
+def run_summary(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Runs, successes, failures and rows loaded per pipeline, parsed from run logs, written as JSON.
+
+    The summary has one row per pipeline, so it is written as one JSON file and read back.
+    """
+    summary = ledger_ops.run_summary(Tables(spark, source_dir).load_ledger)
+    path = _out(spark, "run-summary", target)
+    summary.coalesce(1).write.mode("overwrite").json(path)
+    return spark.read.schema(summary.schema).json(path)
 
 
 def format_measures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -410,7 +437,10 @@ def validate_job_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return v.select("job_id", "company", "server", "name", "warn_minutes", "critical_minutes", "errors", "valid")
 
 
-def _jobs(t: Tables) -> DataFrame:
+def _jobs(t: Tables, strict: bool = False) -> DataFrame:
+    """Valid catalogue rows; ``strict`` rejects the whole catalogue, listing every violation, if any row is invalid."""
+    if strict:
+        return monitor.require_valid_catalogue(t.job_rules).where("valid")
     return monitor.valid_jobs(t.job_rules)
 
 
