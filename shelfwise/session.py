@@ -20,6 +20,9 @@ SESSION_CONF = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # PySpark's capture of the Python call site on every expression, used only
+    # to enrich error messages; off, plan building makes far fewer JVM calls.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
