@@ -287,6 +287,11 @@ def slow_movers(spark: SparkSession, source_dir: str, day="2026-01-28", threshol
     return variants.slow_movers(Tables(spark, source_dir).rotation_facts, day, threshold)
 
 
+def rotation_by_line(spark: SparkSession, source_dir: str, start=None, end=None, cover_days=7) -> DataFrame:
+    """Stock value, units sold and days of stock per company, day, store and level-1 line (stored fact)."""
+    return variants.rotation_by_line(Tables(spark, source_dir).rotation_facts, start, end, cover_days)
+
+
 # --- data checks ----------------------------------------------------------------------------
 
 def _pos_day_counts(pos_raw: DataFrame, start=None, end=None, by=("company",)) -> DataFrame:

@@ -10,6 +10,8 @@
   snapshot month, with a carried last-sale date.
 * ``rotation_dashboard`` — a period summary per store and item.
 * ``slow_movers`` — stocked items that are not moving, from the stored fact.
+* ``rotation_by_line`` — stock, stock value, sales and days of stock per
+  store and level-1 line and day, from the stored fact.
 
 Every variant aggregates the POS lines before joining them, and all
 "latest so far" values are running windows over one key's days, never joins
@@ -282,3 +284,48 @@ def slow_movers(fact: DataFrame, day, threshold: float = 0.05, window_days: int
     out = agg.select(*KEY, F.col("stock_available").cast(QTY).alias("stock_available"), "sold_90",
                      F.array_sort(reasons).alias("reasons"))
     return out.where(F.size("reasons") > 0)
+
+
+def rotation_by_line(fact: DataFrame, start=None, end=None, cover_days: int = 7) -> DataFrame:
+    """Stock, stock value, sales and days of stock per company, day, store and level-1 line.
+
+    The stored fact (one row per warehouse and item) is summed to one row per
+    item and day, then to one row per line and day, so the trailing sales
+    window runs over one line's days only. ``days_of_stock`` divides the units
+    on hand by the average daily units sold over the ``cover_days`` calendar
+    days ending on the day (days without a row sold nothing); it is NULL when
+    nothing sold in that span. Without ``start``/``end`` the whole fact is used.
+    """
+    if cover_days < 1:
+        raise ValueError("cover_days must be at least 1")
+    rows = fact
+    if start is not None:
+        rows = rows.where(F.col("day") >= F.date_sub(date_lit(as_date(start)), cover_days - 1))
+    if end is not None:
+        rows = rows.where(F.col("day") <= date_lit(as_date(end)))
+    line_key = ["company", "store", "line1"]
+    # Items are summed over warehouses first, so an item stocked in two
+    # warehouses of a store counts once without a distinct aggregate.
+    per_item = rows.groupBy(*line_key, "day", "item").agg(
+        F.sum("stock_available").alias("stock_units"),
+        F.sum(F.col("stock_available") * F.col("unit_cost")).alias("stock_value"),
+        F.sum("qty_sold").alias("qty_sold"),
+        F.sum("revenue").alias("revenue"),
+    )
+    per_line = per_item.groupBy(*line_key, "day").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(F.col("stock_units") > 0).alias("items_in_stock"),
+        F.sum("stock_units").cast(QTY).alias("stock_units"),
+        F.sum("stock_value").cast(MONEY).alias("stock_value"),
+        F.sum("qty_sold").cast(QTY).alias("qty_sold"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+    )
+    trailing = Window.partitionBy(*line_key).orderBy(F.unix_date("day")).rangeBetween(-(cover_days - 1), 0)
+    out = per_line.withColumn("sold_trailing", F.sum("qty_sold").over(trailing).cast(QTY))
+    out = out.withColumn("days_of_stock", F.when(
+        F.col("sold_trailing") > 0,
+        F.col("stock_units").cast("double") * F.lit(float(cover_days)) / F.col("sold_trailing").cast("double")))
+    if start is not None:
+        out = out.where(F.col("day") >= date_lit(as_date(start)))
+    return out.select(*line_key[:2], "day", "line1", "items", "items_in_stock", "stock_units", "stock_value",
+                      "qty_sold", "revenue", "sold_trailing", "days_of_stock")

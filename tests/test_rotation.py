@@ -25,3 +25,50 @@ def test_asof_year_floor_and_month_gap(spark):
     no_floor = {r.day: r.stock_month for r in
                 asof_days(monthly, "2026-01-10", "2026-03-05", year_floor=False).collect()}
     assert no_floor[dt.date(2026, 1, 10)] == dt.date(2025, 12, 1)
+
+
+def test_rotation_by_line_against_brute_force(spark):
+    from shelfwise.plans.rotation_variants import rotation_by_line
+
+    d = dt.date(2026, 1, 1)
+    D = Decimal
+    # (day offset, store, warehouse, item, line1, stock, unit cost, qty sold, revenue)
+    raw = [
+        (0, "s1", "w1", "a", "L1", D("10"), D("2"), D("1"), D("5")),
+        (0, "s1", "w2", "a", "L1", D("5"), D("2"), D("0"), D("0")),   # same item, second warehouse
+        (0, "s1", "w1", "b", "L1", D("0"), D("3"), D("2"), D("8")),   # sold out
+        (3, "s1", "w1", "a", "L1", D("8"), D("2"), D("3"), D("15")),  # gap of two days
+        (9, "s1", "w1", "a", "L1", D("8"), D("2"), D("0"), D("0")),   # trailing window has no sales
+        (1, "s1", "w1", "c", None, D("4"), D("1"), D("2"), D("2")),   # item without a line
+        (1, "s1", "w1", "c", None, D("4"), D("1"), D("2"), D("2")),   # repeated row
+        (2, "s2", "w1", "d", "L1", None, D("1"), D("1"), D("1")),     # NULL stock
+    ]
+    fact = spark.createDataFrame(
+        [("c", d + dt.timedelta(days=o), s, w, i, l, st, uc, q, r) for o, s, w, i, l, st, uc, q, r in raw],
+        "company string, day date, store string, warehouse string, item string, line1 string, "
+        "stock_available decimal(18,4), unit_cost decimal(18,4), qty_sold decimal(18,4), revenue decimal(18,4)")
+    got = {(r.store, r.day, r.line1): r for r in rotation_by_line(fact, cover_days=3).collect()}
+
+    groups = {}
+    for o, s, w, i, l, st, uc, q, r in raw:
+        groups.setdefault((s, d + dt.timedelta(days=o), l), []).append((i, st, uc, q, r))
+    assert set(got) == set(groups)
+    for (s, day, l), rows in groups.items():
+        g = got[(s, day, l)]
+        items = {}
+        for i, st, uc, q, r in rows:
+            items.setdefault(i, []).append(st)
+        assert g.items == len(items)
+        assert g.items_in_stock == sum(1 for v in items.values() if sum(x for x in v if x is not None) > 0)
+        stocks = [st for _, st, _, _, _ in rows if st is not None]
+        assert g.stock_units == (sum(stocks) if stocks else None)
+        assert g.qty_sold == sum(q for *_, q, _ in rows)
+        trailing = sum(q for (s2, day2, l2), rs in groups.items() if s2 == s and l2 == l
+                       and 0 <= (day - day2).days < 3 for *_, q, _ in rs)
+        assert g.sold_trailing == trailing
+        if trailing > 0 and g.stock_units is not None:
+            assert abs(g.days_of_stock - float(g.stock_units) * 3 / float(trailing)) < 1e-9
+        else:
+            assert g.days_of_stock is None
+    assert got[("s1", d, "L1")].stock_value == Decimal("30")
+    assert got[("s1", d + dt.timedelta(days=9), "L1")].days_of_stock is None
