@@ -99,7 +99,13 @@ def _day_counts(df: DataFrame) -> DataFrame:
 
 
 def _incoming_fact(src: RotationSources, start, end) -> DataFrame:
-    incoming = writers.conform(rotation_daily(src, start, end, labels=True), FACT_SCHEMA)
+    """The window's new fact rows, computed once into the checkpoint folder.
+
+    The key check and the merge both read the checkpointed rows, so the
+    rotation plan (the scan and aggregation of the window's POS lines) runs
+    once per load rather than once per action.
+    """
+    incoming = writers.conform(rotation_daily(src, start, end, labels=True), FACT_SCHEMA).checkpoint(eager=True)
     merge.check_keys(incoming, merge.FACT_KEY)
     return incoming
 
@@ -117,9 +123,11 @@ def daily_rotation_load(spark: SparkSession, src: RotationSources, fact_path: st
     started = dt.datetime.now(dt.timezone.utc)
     y = as_date(as_of) - dt.timedelta(days=1)
     merged = merge.upsert_protected(_stored_days(spark, fact_path, y, y), _incoming_fact(src, y, y))
+    # The checkpoint cuts the lineage to the stored partitions being replaced;
+    # the counts and locked rows below read it, not the table.
     merged = merged.checkpoint(eager=True)
-    counts = merge.lock_counts(merged, F.col("day") == date_lit(y)).checkpoint(eager=True)
-    locked = merge.lock_rows(merged, F.col("day") == date_lit(y)).checkpoint(eager=True)
+    counts = merge.lock_counts(merged, F.col("day") == date_lit(y))
+    locked = merge.lock_rows(merged, F.col("day") == date_lit(y))
     writers.replace_partitions(spark, fact_path, locked, FACT_SCHEMA, PARTITIONS, staged=True)
     record_runs(spark, ledger_path, _day_counts(locked), "rotation", started)
     return counts
@@ -147,15 +155,16 @@ def backfill_rotation(spark: SparkSession, src: RotationSources, fact_path: str,
 
 def replace_by_date(spark: SparkSession, src: RotationSources, fact_path: str, start, end) -> None:
     """Replace every company-day present in the incoming fact; other company-days stay untouched."""
-    writers.replace_partitions(spark, fact_path, _incoming_fact(src, start, end), FACT_SCHEMA, PARTITIONS)
+    writers.replace_partitions(spark, fact_path, _incoming_fact(src, start, end), FACT_SCHEMA, PARTITIONS,
+                               staged=True)
 
 
 def lock_snapshot(spark: SparkSession, fact_path: str, day) -> DataFrame:
     """Lock the stock snapshot of a day for every company; returns newly locked and total rows per company."""
     d = as_date(day)
     stored = _stored_days(spark, fact_path, d, d).checkpoint(eager=True)
-    counts = merge.lock_counts(stored, F.lit(True)).checkpoint(eager=True)
-    locked = merge.lock_rows(stored, F.lit(True)).checkpoint(eager=True)
+    counts = merge.lock_counts(stored, F.lit(True))
+    locked = merge.lock_rows(stored, F.lit(True))
     writers.replace_partitions(spark, fact_path, locked, FACT_SCHEMA, PARTITIONS, staged=True)
     return counts
 
