@@ -84,7 +84,8 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, schema:
     """Replace the partitions present in ``rows``; also empty the ``touched`` partitions that got no rows.
 
     ``touched`` holds the partition values the caller rewrote (one row per
-    partition). ``staged=True`` says ``rows`` is already checkpointed.
+    partition). ``staged=True`` says ``rows`` does not read the table being
+    rewritten: it is already checkpointed, or computed from other tables only.
     """
     checkpoint_root(spark)
     staged = conform(rows, schema) if staged else conform(rows, schema).checkpoint(eager=True)
