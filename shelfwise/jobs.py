@@ -292,6 +292,11 @@ def rotation_by_line(spark: SparkSession, source_dir: str, start=None, end=None,
     return variants.rotation_by_line(Tables(spark, source_dir).rotation_facts, start, end, cover_days)
 
 
+def stock_flag_runs(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Runs of consecutive stock-out or idle days per key of the stored rotation fact."""
+    return variants.stock_flag_runs(Tables(spark, source_dir).rotation_facts, start, end)
+
+
 # --- data checks ----------------------------------------------------------------------------
 
 def _pos_day_counts(pos_raw: DataFrame, start=None, end=None, by=("company",)) -> DataFrame:

@@ -12,6 +12,8 @@
 * ``slow_movers`` — stocked items that are not moving, from the stored fact.
 * ``rotation_by_line`` — stock, stock value, sales and days of stock per
   store and level-1 line and day, from the stored fact.
+* ``stock_flag_runs`` — runs of consecutive stock-out or idle days per key,
+  from the stored fact.
 
 Every variant aggregates the POS lines before joining them, and all
 "latest so far" values are running windows over one key's days, never joins
@@ -329,3 +331,34 @@ def rotation_by_line(fact: DataFrame, start=None, end=None, cover_days: int = 7)
         out = out.where(F.col("day") >= date_lit(as_date(start)))
     return out.select(*line_key[:2], "day", "line1", "items", "items_in_stock", "stock_units", "stock_value",
                       "qty_sold", "revenue", "sold_trailing", "days_of_stock")
+
+
+def stock_flag_runs(fact: DataFrame, start=None, end=None) -> DataFrame:
+    """Maximal runs of consecutive days a key was out of stock while selling, or stocked and idle.
+
+    A day is a stock-out when it sold (quantity > 0) with stock at or below
+    zero, and idle when it sold nothing with stock above zero. Each flagged
+    day is numbered within its key and flag; day number minus that row number
+    is constant along a run of consecutive calendar days (gaps and islands),
+    so a run is one group of an aggregation. A day missing from the fact ends
+    a run. ``open_at_end`` tells whether the run reaches the last day read.
+    """
+    rows = fact
+    if start is not None:
+        rows = rows.where(F.col("day") >= date_lit(as_date(start)))
+    if end is not None:
+        rows = rows.where(F.col("day") <= date_lit(as_date(end)))
+    # One row per key and day, summed over repeated rows, before flagging.
+    daily = rows.groupBy(*KEY, "day").agg(F.sum("qty_sold").alias("qty_sold"),
+                                          F.sum("stock_available").alias("stock_available"))
+    flag = (F.when((F.col("qty_sold") > 0) & (F.col("stock_available") <= 0), F.lit("stock_out"))
+            .when((F.coalesce(F.col("qty_sold"), F.lit(0)) == 0) & (F.col("stock_available") > 0), F.lit("idle")))
+    flagged = daily.select(*KEY, "day", flag.alias("flag")).where(F.col("flag").isNotNull() & F.col("day").isNotNull())
+    order = Window.partitionBy(*KEY, "flag").orderBy("day")
+    island = F.unix_date("day") - F.row_number().over(order)
+    runs = flagged.withColumn("_island", island).groupBy(*KEY, "flag", "_island").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days"))
+    last_read = rows.groupBy("company").agg(F.max("day").alias("_last_read"))
+    return runs.join(last_read, "company", "left").select(
+        *KEY, "flag", "first_day", "last_day", "days",
+        (F.col("last_day") == F.col("_last_read")).alias("open_at_end"))

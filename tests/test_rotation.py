@@ -72,3 +72,45 @@ def test_rotation_by_line_against_brute_force(spark):
             assert g.days_of_stock is None
     assert got[("s1", d, "L1")].stock_value == Decimal("30")
     assert got[("s1", d + dt.timedelta(days=9), "L1")].days_of_stock is None
+
+
+def test_stock_flag_runs_against_brute_force(spark):
+    from shelfwise.plans.rotation_variants import stock_flag_runs
+
+    d = dt.date(2026, 1, 1)
+    D = Decimal
+    # (day offset, item, qty sold, stock) for one store and warehouse
+    raw = [
+        (0, "a", D("1"), D("0")), (1, "a", D("2"), D("-1")), (2, "a", D("0"), D("5")),   # stock-out x2, idle
+        (3, "a", D("0"), D("5")), (5, "a", D("0"), D("5")),                             # gap on day 4 splits
+        (0, "b", D("0"), D("3")), (0, "b", D("0"), D("3")),                             # repeated row
+        (1, "b", D("1"), D("3")), (2, "b", D("0"), D("0")),                             # sold, then nothing
+        (4, "c", D("2"), D("0")), (5, "c", D("1"), D("0")),                             # open at the end
+    ]
+    fact = spark.createDataFrame(
+        [("c1", d + dt.timedelta(days=o), "s", "w", i, q, st) for o, i, q, st in raw],
+        "company string, day date, store string, warehouse string, item string, "
+        "qty_sold decimal(18,4), stock_available decimal(18,4)")
+    got = {(r.item, r.flag, r.first_day): (r.last_day, r.days, r.open_at_end)
+           for r in stock_flag_runs(fact).collect()}
+
+    daily = {}
+    for o, i, q, st in raw:
+        q0, s0 = daily.get((i, o), (D("0"), D("0")))
+        daily[(i, o)] = (q0 + q, s0 + st)
+    flags = {}
+    for (i, o), (q, st) in daily.items():
+        f = "stock_out" if q > 0 and st <= 0 else "idle" if q == 0 and st > 0 else None
+        if f:
+            flags[(i, o)] = f
+    want = {}
+    for (i, o), f in flags.items():
+        if flags.get((i, o - 1)) == f:
+            continue
+        e = o
+        while flags.get((i, e + 1)) == f:
+            e += 1
+        want[(i, f, d + dt.timedelta(days=o))] = (d + dt.timedelta(days=e), e - o + 1, e == 5)
+    assert got == want
+    assert got[("a", "stock_out", d)] == (d + dt.timedelta(days=1), 2, False)
+    assert got[("b", "idle", d)] == (d, 1, False)
