@@ -27,26 +27,39 @@ STATE_SCHEMA = "last_micros long, last_dump long, incident string"
 
 
 def _transitions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Change rows of one job's new evaluations, with column operations over the batch's rows.
+
+    Rows at or before the last evaluation in the state, and repeats of an
+    evaluation (same time and dump), are skipped. A row is a change when its
+    incident severity (NULL when not an incident) differs from the previous
+    row's, the first row comparing with the incident held in the state.
+    """
     company, job_id = key
     if state.exists:
         last_micros, last_dump, incident = state.get
         incident = incident or None
     else:
         last_micros, last_dump, incident = None, None, None
-    frame = pd.concat(list(batches), ignore_index=True).sort_values(["observed_at", "dump_id"])
-    out = []
-    for row in frame.itertuples(index=False):
-        micros = int(pd.Timestamp(row.observed_at).value // 1000)
-        if last_micros is not None and (micros, row.dump_id) <= (last_micros, last_dump):
-            continue
-        now = row.severity if row.severity in INCIDENT else None
-        if now != incident:
-            out.append((job_id, company, row.observed_at, row.severity, ALERT if now else RECOVERED))
-        incident, last_micros, last_dump = now, micros, int(row.dump_id)
+    frame = pd.concat(list(batches), ignore_index=True).sort_values(["observed_at", "dump_id"], kind="stable")
+    micros = (frame["observed_at"] - pd.Timestamp(0)) // pd.Timedelta(microseconds=1)
+    dump = frame["dump_id"].astype("int64")
+    keep = ~pd.DataFrame({"m": micros, "d": dump}).duplicated(keep="first")
     if last_micros is not None:
-        state.update((last_micros, last_dump, incident or ""))
-    if out:
-        yield pd.DataFrame(out, columns=["job_id", "company", "observed_at", "severity", "change"])
+        keep &= (micros > last_micros) | ((micros == last_micros) & (dump > last_dump))
+    frame, micros, dump = frame[keep], micros[keep], dump[keep]
+    if frame.empty:
+        return
+    now = frame["severity"].where(frame["severity"].isin(INCIDENT)).fillna("")
+    prev = now.shift(1, fill_value=incident or "")
+    changed = now != prev
+    state.update((int(micros.iloc[-1]), int(dump.iloc[-1]), now.iloc[-1]))
+    if changed.any():
+        rows = frame[changed]
+        yield pd.DataFrame({
+            "job_id": job_id, "company": company, "observed_at": rows["observed_at"].to_numpy(),
+            "severity": rows["severity"].to_numpy(),
+            "change": (now[changed] != "").map({True: ALERT, False: RECOVERED}).to_numpy(),
+        })
 
 
 def incident_stream(evaluations: DataFrame) -> DataFrame:

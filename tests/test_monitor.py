@@ -139,3 +139,42 @@ def test_redaction(spark):
     assert got[5] == f"postgres://etl_user:{MASK}@db:5432/x"
     assert got[6] == f"DB_PASSWORD={MASK} next"
     assert got[7] == f'api-key: "{MASK}", more'
+
+
+class _State:
+    """A stand-in for the stream's per-job state, holding one tuple."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_transitions_skip_seen_and_repeated_evaluations():
+    import pandas as pd
+
+    from shelfwise.streaming.incidents import _transitions
+
+    t = pd.Timestamp("2026-01-05 10:00:00")
+    micros = (t - pd.Timestamp(0)) // pd.Timedelta(microseconds=1)
+    state = _State((int(micros), 5, "CRITICAL"))
+    batch = pd.DataFrame({
+        "observed_at": [t - pd.Timedelta(minutes=5), t, t + pd.Timedelta(minutes=5),
+                        t + pd.Timedelta(minutes=5), t + pd.Timedelta(minutes=10), t + pd.Timedelta(minutes=15)],
+        "dump_id": [4, 5, 6, 6, 7, 8],
+        "severity": ["INFO", "CRITICAL", "INFO", "INFO", "WARNING", "WARNING"],
+    })
+    out = pd.concat(list(_transitions(("c", "job"), iter([batch.iloc[3:], batch.iloc[:3]]), state)))
+    assert list(zip(out["severity"], out["change"])) == [("INFO", "recovered"), ("WARNING", "alert")]
+    assert state.get == (int(micros) + 15 * 60 * 1_000_000, 8, "WARNING")
+    # Replaying the same rows changes nothing.
+    assert list(_transitions(("c", "job"), iter([batch]), state)) == []
