@@ -297,6 +297,11 @@ def stock_flag_runs(spark: SparkSession, source_dir: str, start=None, end=None)
     return variants.stock_flag_runs(Tables(spark, source_dir).rotation_facts, start, end)
 
 
+def stock_flag_summary(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Items, stock and value in stock-out or idle runs per company, store and day (stored fact)."""
+    return variants.stock_flag_summary(Tables(spark, source_dir).rotation_facts, start, end)
+
+
 # --- data checks ----------------------------------------------------------------------------
 
 def _pos_day_counts(pos_raw: DataFrame, start=None, end=None, by=("company",)) -> DataFrame:

@@ -13,7 +13,7 @@
 * ``rotation_by_line`` — stock, stock value, sales and days of stock per
   store and level-1 line and day, from the stored fact.
 * ``stock_flag_runs`` — runs of consecutive stock-out or idle days per key,
-  from the stored fact.
+  from the stored fact; ``stock_flag_summary`` counts them per store and day.
 
 Every variant aggregates the POS lines before joining them, and all
 "latest so far" values are running windows over one key's days, never joins
@@ -333,15 +333,14 @@ def rotation_by_line(fact: DataFrame, start=None, end=None, cover_days: int = 7)
                       "qty_sold", "revenue", "sold_trailing", "days_of_stock")
 
 
-def stock_flag_runs(fact: DataFrame, start=None, end=None) -> DataFrame:
-    """Maximal runs of consecutive days a key was out of stock while selling, or stocked and idle.
+def _flagged_days(fact: DataFrame, start=None, end=None) -> tuple[DataFrame, DataFrame]:
+    """Flagged key-days with the island number of their run, and the rows read.
 
     A day is a stock-out when it sold (quantity > 0) with stock at or below
     zero, and idle when it sold nothing with stock above zero. Each flagged
     day is numbered within its key and flag; day number minus that row number
-    is constant along a run of consecutive calendar days (gaps and islands),
-    so a run is one group of an aggregation. A day missing from the fact ends
-    a run. ``open_at_end`` tells whether the run reaches the last day read.
+    is constant along a run of consecutive calendar days (gaps and islands).
+    A day missing from the fact ends a run.
     """
     rows = fact
     if start is not None:
@@ -349,16 +348,47 @@ def stock_flag_runs(fact: DataFrame, start=None, end=None) -> DataFrame:
     if end is not None:
         rows = rows.where(F.col("day") <= date_lit(as_date(end)))
     # One row per key and day, summed over repeated rows, before flagging.
-    daily = rows.groupBy(*KEY, "day").agg(F.sum("qty_sold").alias("qty_sold"),
-                                          F.sum("stock_available").alias("stock_available"))
+    daily = rows.groupBy(*KEY, "day").agg(
+        F.sum("qty_sold").alias("qty_sold"), F.sum("stock_available").alias("stock_available"),
+        F.sum(F.col("stock_available") * F.col("unit_cost")).alias("stock_value"))
     flag = (F.when((F.col("qty_sold") > 0) & (F.col("stock_available") <= 0), F.lit("stock_out"))
             .when((F.coalesce(F.col("qty_sold"), F.lit(0)) == 0) & (F.col("stock_available") > 0), F.lit("idle")))
-    flagged = daily.select(*KEY, "day", flag.alias("flag")).where(F.col("flag").isNotNull() & F.col("day").isNotNull())
+    flagged = daily.select(*KEY, "day", "stock_available", "stock_value", flag.alias("flag")).where(
+        F.col("flag").isNotNull() & F.col("day").isNotNull())
     order = Window.partitionBy(*KEY, "flag").orderBy("day")
-    island = F.unix_date("day") - F.row_number().over(order)
-    runs = flagged.withColumn("_island", island).groupBy(*KEY, "flag", "_island").agg(
+    return flagged.withColumn("_island", F.unix_date("day") - F.row_number().over(order)), rows
+
+
+def stock_flag_runs(fact: DataFrame, start=None, end=None) -> DataFrame:
+    """Maximal runs of consecutive days a key was out of stock while selling, or stocked and idle.
+
+    Flags and runs are those of ``_flagged_days``; a run is one group of an
+    aggregation over its island. ``open_at_end`` tells whether the run
+    reaches the last day read for its company.
+    """
+    flagged, rows = _flagged_days(fact, start, end)
+    runs = flagged.groupBy(*KEY, "flag", "_island").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days"))
     last_read = rows.groupBy("company").agg(F.max("day").alias("_last_read"))
     return runs.join(last_read, "company", "left").select(
         *KEY, "flag", "first_day", "last_day", "days",
         (F.col("last_day") == F.col("_last_read")).alias("open_at_end"))
+
+
+def stock_flag_summary(fact: DataFrame, start=None, end=None) -> DataFrame:
+    """Per company, store, day and flag: warehouse-item keys in a stock-out or idle run that day, stock and value.
+
+    ``longest_run_days`` is the longest run reaching the day, counted from
+    its first day. The day within a run comes from a window over the run's
+    island, which shares the flag window's partitioning, so only the final
+    per-store aggregation (combined map-side) shuffles again.
+    """
+    flagged, _ = _flagged_days(fact, start, end)
+    island = Window.partitionBy(*KEY, "flag", "_island")
+    run_day = F.datediff(F.col("day"), F.min("day").over(island)) + 1
+    return flagged.withColumn("_run_day", run_day).groupBy("company", "store", "day", "flag").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("stock_available").cast(QTY).alias("stock_units"),
+        F.sum("stock_value").cast(MONEY).alias("stock_value"),
+        F.max("_run_day").alias("longest_run_days"),
+    )

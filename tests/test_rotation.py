@@ -88,9 +88,9 @@ def test_stock_flag_runs_against_brute_force(spark):
         (4, "c", D("2"), D("0")), (5, "c", D("1"), D("0")),                             # open at the end
     ]
     fact = spark.createDataFrame(
-        [("c1", d + dt.timedelta(days=o), "s", "w", i, q, st) for o, i, q, st in raw],
+        [("c1", d + dt.timedelta(days=o), "s", "w", i, q, st, D("2")) for o, i, q, st in raw],
         "company string, day date, store string, warehouse string, item string, "
-        "qty_sold decimal(18,4), stock_available decimal(18,4)")
+        "qty_sold decimal(18,4), stock_available decimal(18,4), unit_cost decimal(18,4)")
     got = {(r.item, r.flag, r.first_day): (r.last_day, r.days, r.open_at_end)
            for r in stock_flag_runs(fact).collect()}
 
@@ -114,3 +114,45 @@ def test_stock_flag_runs_against_brute_force(spark):
     assert got == want
     assert got[("a", "stock_out", d)] == (d + dt.timedelta(days=1), 2, False)
     assert got[("b", "idle", d)] == (d, 1, False)
+
+
+def test_stock_flag_summary_against_brute_force(spark):
+    from shelfwise.plans.rotation_variants import stock_flag_summary
+
+    d = dt.date(2026, 1, 1)
+    D = Decimal
+    # (day offset, warehouse, item, qty sold, stock, unit cost) for one store
+    raw = [
+        (0, "w1", "a", D("0"), D("4"), D("2")), (1, "w1", "a", D("0"), D("4"), D("2")),   # idle, two days
+        (2, "w1", "a", D("0"), D("4"), D("2")),
+        (1, "w2", "a", D("0"), D("1"), D("3")), (2, "w2", "a", D("0"), D("1"), D("3")),   # same item, second warehouse
+        (0, "w1", "b", D("1"), D("-2"), D("1")), (1, "w1", "b", D("1"), D("-2"), D("1")),  # stock-out
+        (1, "w1", "b", D("1"), D("-2"), D("1")),                                         # repeated row
+        (3, "w1", "b", D("1"), D("-1"), D("1")),                                         # after a gap: new run
+        (2, "w1", "c", D("3"), D("5"), D("1")),                                          # sold with stock: no flag
+    ]
+    fact = spark.createDataFrame(
+        [("c1", d + dt.timedelta(days=o), "s", w, i, q, st, uc) for o, w, i, q, st, uc in raw],
+        "company string, day date, store string, warehouse string, item string, "
+        "qty_sold decimal(18,4), stock_available decimal(18,4), unit_cost decimal(18,4)")
+    got = {(r.day, r.flag): (r.items, r.stock_units, r.stock_value, r.longest_run_days)
+           for r in stock_flag_summary(fact).collect()}
+
+    daily = {}
+    for o, w, i, q, st, uc in raw:
+        q0, s0, v0 = daily.get((w, i, o), (D("0"), D("0"), D("0")))
+        daily[(w, i, o)] = (q0 + q, s0 + st, v0 + st * uc)
+    flags = {k: ("stock_out" if q > 0 and st <= 0 else "idle" if q == 0 and st > 0 else None)
+             for k, (q, st, _) in daily.items()}
+    want = {}
+    for (w, i, o), f in flags.items():
+        if f is None:
+            continue
+        first = o
+        while flags.get((w, i, first - 1)) == f:
+            first -= 1
+        _, st, v = daily[(w, i, o)]
+        n, su, sv, longest = want.get((d + dt.timedelta(days=o), f), (0, D("0"), D("0"), 0))
+        want[(d + dt.timedelta(days=o), f)] = (n + 1, su + st, sv + v, max(longest, o - first + 1))
+    assert got == want
+    assert got[(d + dt.timedelta(days=3), "stock_out")][3] == 1
