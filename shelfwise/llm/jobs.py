@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm import mixing, packing, sharding
+from shelfwise.llm import language, minhash, mixing, packing, quality, sharding, toxicity, vectors
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +24,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces with their places in sequences of at most 4096 tokens."""
     return packing.pack_documents(_documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language."""
+    return language.identify_languages(_documents(spark, folder))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality measures and verdict."""
+    return quality.document_quality(_documents(spark, folder))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learned from the labels table."""
+    return toxicity.score_toxicity(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-copies."""
+    return minhash.near_copies(_documents(spark, folder)).drop("mark")
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links to near-equal embeddings of its label."""
+    return vectors.link_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
