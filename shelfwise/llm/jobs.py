@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm import language, minhash, mixing, packing, quality, sharding, toxicity, vectors
+from shelfwise.llm import language, linedup, minhash, mixing, packing, quality, sharding, toxicity, vectors
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +49,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links to near-equal embeddings of its label."""
     return vectors.link_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines that repeat an earlier line but for two edits."""
+    return linedup.drop_repeated_lines(_documents(spark, folder).select("doc_id", "text"))
