@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm import language, linedup, minhash, mixing, packing, quality, sharding, toxicity, vectors
+from shelfwise.llm import language, linedup, minhash, mixing, packing, quality, repeats, sharding, toxicity, vectors
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +54,8 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without lines that repeat an earlier line but for two edits."""
     return linedup.drop_repeated_lines(_documents(spark, folder).select("doc_id", "text"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing repeated passages leaves of every document."""
+    return repeats.repeat_summary(_documents(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import WORD
-from shelfwise.llm.textbytes import Texts
+from shelfwise.llm.textbytes import Texts, joined
 from shelfwise.llm.words import class_sample, held_out, letter_runs, letters_of, map_texts, word_values
 
 LONGEST_PIECE = 6
@@ -29,16 +29,11 @@ def public_pieces(path: str) -> list[bytes]:
         return [p for p in pieces if len(p) <= LONGEST_PIECE]
 
 
-def _bytes_of(words: list[bytes]) -> Texts:
-    ends = np.cumsum([len(w) for w in words], dtype=np.int64)
-    return Texts(np.frombuffer(b"".join(words), np.uint8), ends - [len(w) for w in words], ends)
-
-
 class PieceModel:
     """Piece probabilities of each language over one vocabulary."""
 
     def __init__(self, pieces: list[bytes], languages: list[str]):
-        hashes = _bytes_of(pieces)
+        hashes = joined(pieces)
         self.keys = hashes.hashes(hashes.starts, hashes.ends)
         order = np.argsort(self.keys)
         self.keys, self.sizes = self.keys[order], np.array([len(pieces[i]) for i in order])
@@ -52,7 +47,7 @@ class PieceModel:
         order = np.argsort([-len(c) for c in coded], kind="stable")
         for k in range(0, len(order), _CHUNK):
             own = order[k : k + _CHUNK]
-            texts = _bytes_of([coded[i] for i in own])
+            texts = joined([coded[i] for i in own])
             size = texts.ends - texts.starts
             grid = np.full((LONGEST_PIECE + 1, len(own), int(size[0]) + 1), len(self.keys))
             place = np.arange(len(texts.data))

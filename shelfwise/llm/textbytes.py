@@ -68,6 +68,12 @@ class Texts:
         return self.runs(self.data != 10)
 
 
+def joined(strings: list[bytes]) -> Texts:
+    """Byte strings as the rows of one slice."""
+    ends = np.cumsum([len(x) for x in strings], dtype=np.int64)
+    return Texts(np.frombuffer(b"".join(strings), np.uint8), ends - [len(x) for x in strings], ends)
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 

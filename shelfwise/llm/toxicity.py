@@ -199,6 +199,13 @@ def _predict(model: ToxicityModel, threshold: float) -> Callable[[Texts], dict[s
     return rows
 
 
+def _taught(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    known = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("of_doc")).agg(F.max("toxic").alias("toxic"))
+    rows = docs.select("doc_id", "text").where(~held_out())
+    labelled = rows.join(known, F.col("doc_id") == F.col("of_doc")).select("doc_id", "text", F.col("toxic").cast("int"))
+    return learn_toxicity(labelled)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text); ``labels`` has doc_id and toxic (0, 1 or null).
 
@@ -206,9 +213,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -
     a score. Returns doc_id, held_out, score (0 to 1) and predicted (1 from the threshold on). Null and empty
     texts get the score of a text without words. Without labels of both kinds every score is low.
     """
-    known = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("of_doc")).agg(F.max("toxic").alias("toxic"))
-    rows = docs.select("doc_id", "text").where(~held_out())
-    labelled = rows.join(known, F.col("doc_id") == F.col("of_doc")).select("doc_id", "text", F.col("toxic").cast("int"))
-    model = learn_toxicity(labelled)
     scored = docs.select("doc_id", held_out().alias("held_out"), "text")
-    return map_texts(scored, "score double, predicted int", _predict(model, threshold))
+    return map_texts(scored, "score double, predicted int", _predict(_taught(docs, labels), threshold))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """``docs`` without the documents that score_toxicity would predict as toxic; columns are kept."""
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text")
+    return map_texts(rows, "score double, predicted int", _predict(_taught(docs, labels), threshold)).where("predicted = 0").select("row.*")
