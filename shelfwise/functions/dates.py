@@ -76,9 +76,10 @@ def raw_day_between(c, start, end) -> Column:
 
 
 def parse_hhmm(c) -> Column:
-    """``HMM``/``HHMM`` text to ``HH:MM:SS``; hours >= 24, minutes >= 60 or non-digits give NULL."""
-    t = F.lpad(F.btrim(_col(c)), 4, "0")
-    ok = t.rlike("^([01][0-9]|2[0-3])[0-5][0-9]$")
+    """``HMM``/``HHMM`` text to ``HH:MM:SS``; any other length, hours >= 24, minutes >= 60 or non-digits give NULL."""
+    raw = F.btrim(_col(c))
+    t = F.lpad(raw, 4, "0")
+    ok = F.length(raw).between(3, 4) & t.rlike("^([01][0-9]|2[0-3])[0-5][0-9]$")
     return F.when(ok, F.concat(F.substring(t, 1, 2), F.lit(":"), F.substring(t, 3, 2), F.lit(":00")))
 
 

@@ -59,6 +59,17 @@ def items_in_category(items: DataFrame, categories) -> DataFrame:
     return items.where(F.col("category").isin(list(categories))).select("item").distinct()
 
 
+def join_spread(lines: DataFrame, dimension: DataFrame, keys: list[str], salts: int = 16) -> DataFrame:
+    """Inner join of ticket lines with a small table of one row per key, without a hot spot.
+
+    One item can be on a tenth of all lines. Lines are dealt over ``salts`` parts by their id and the small
+    table is repeated for each part, so even that item's lines reach many tasks.
+    """
+    dealt = lines.withColumn("_salt", F.pmod(F.xxhash64("line_id"), F.lit(salts)).cast("int"))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(repeated, [*keys, "_salt"]).drop("_salt")
+
+
 def kit_cost(kits: DataFrame, items: DataFrame) -> DataFrame:
     """Cost per kit: sum of component last cost x quantity x factor (one level).
 
@@ -68,6 +79,8 @@ def kit_cost(kits: DataFrame, items: DataFrame) -> DataFrame:
     """
     comp_cost = items.groupBy("item").agg(F.min("last_cost").alias("_cost"))
     joined = kits.join(comp_cost, kits["component"] == comp_cost["item"], "left")
-    term = (F.coalesce(F.col("_cost"), F.lit(0)) * F.coalesce(F.col("qty"), F.lit(0))
-            * F.coalesce(F.col("factor"), F.lit(1)))
+    # Narrow factors: a product of wider ones would lose decimals to fit 38 digits.
+    term = (F.coalesce(F.col("_cost"), F.lit(0)).cast("decimal(16,4)")
+            * F.coalesce(F.col("qty"), F.lit(0)).cast("decimal(11,4)")
+            * F.coalesce(F.col("factor"), F.lit(1)).cast("decimal(9,4)"))
     return joined.groupBy("parent").agg(F.sum(term).cast("decimal(38,8)").alias("cost"))

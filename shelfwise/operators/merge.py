@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FACT_KEY = ["company", "day", "store", "warehouse", "item"]
+# Labels that a load may lack; a missing one never replaces a stored one.
+LABELS = ["category_name", "line1_name", "store_name", "item_name"]
 # Stock columns a merge may protect; snapshot_locked guards them.
 STOCK_COLUMNS = ["stock_month", "stock_available", "last_purchase", "last_receipt", "unit_cost", "snapshot_day"]
 LOCK = "snapshot_locked"
@@ -43,7 +45,8 @@ def merge(stored: DataFrame, incoming: DataFrame, key, protect=(), protect_if_lo
     * matched keys take incoming values, except the ``protect`` columns, which
       keep the stored value (always, or only where the stored row is locked
       when ``protect_if_locked``), the lock flag, which keeps its stored
-      value, and ``keep_first`` columns (the first load time).
+      value, ``keep_first`` columns (the first load time), and labels that the
+      incoming row lacks.
     """
     key = list(key)
     cols = [c for c in stored.columns if c not in key]
@@ -68,7 +71,7 @@ def merge(stored: DataFrame, incoming: DataFrame, key, protect=(), protect_if_lo
             matched = F.coalesce(sv, iv)
         else:
             new_value = iv
-            matched = iv
+            matched = F.coalesce(iv, sv) if c in LABELS else iv
         out.append(F.when(in_s & in_i, matched).when(in_i, new_value).otherwise(sv)
                    .cast(stored.schema[c].dataType).alias(c))
     return j.select(*key, *out).select(*stored.columns)

@@ -307,10 +307,11 @@ def expected_day(jobs: DataFrame, now, utc_offset_hours: float = -5, day_offset:
     hh, mi, ss = (F.regexp_extract(sched, pattern, i).cast("int") for i in (1, 2, 3))
     ok = sched.rlike(pattern) & (hh < 24) & (mi < 60) & (ss < 60)
     today = F.make_timestamp_ntz(F.lit(local_now.year), F.lit(local_now.month), F.lit(local_now.day), hh, mi, ss)
-    local_ready = F.when(today > F.lit(local_now), today - F.expr("INTERVAL 1 DAY")).otherwise(today)
-    ready_utc = local_ready - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(utc_offset_hours * 60)), F.lit(0))
+    local_ready = F.when(today > F.lit(local_now.isoformat()).cast("timestamp_ntz"), today - F.expr("INTERVAL 1 DAY")).otherwise(today)
+    local_seconds = F.unix_date(F.to_date(local_ready)).cast("long") * 86400 + hh * 3600 + mi * 60 + ss
+    ready_at = F.timestamp_seconds(local_seconds - F.lit(int(utc_offset_hours * 3600)))
     out = jobs.where(ok)
-    return out.select("job_id", "company", ready_utc.cast("timestamp").alias("ready_at"),
+    return out.select("job_id", "company", ready_at.alias("ready_at"),
                       F.date_sub(F.to_date(local_ready), day_offset).alias("expected_day"))
 
 

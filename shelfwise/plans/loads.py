@@ -299,8 +299,9 @@ def write_monthly(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
     Returns rows in and rows read back per month; raises if any month differs.
     """
     staged = fact.withColumn("month", F.trunc("day", "month"))
-    staged.sortWithinPartitions("month", "company", "store", "item").write.mode("overwrite").partitionBy(
-        "month").parquet(path)
+    # Static, so that months of an earlier write that are gone from the fact go too.
+    (writers.rebalanced(staged, ["month"]).sortWithinPartitions("month", "company", "store", "item")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path))
     schema = StructType([*fact.schema.fields, StructField("month", DateType())])
     back = spark.read.schema(schema).parquet(path).groupBy("month").agg(F.count(F.lit(1)).alias("rows_out"))
     src = staged.groupBy("month").agg(F.count(F.lit(1)).alias("rows_in"))

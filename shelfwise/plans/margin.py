@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.costs import MONEY, QTY, pct
 from shelfwise.functions.dates import as_date
-from shelfwise.operators.items import kit_cost
+from shelfwise.operators.items import join_spread, kit_cost
 from shelfwise.sources import clean
 
 # Product lines whose excise tax is part of revenue.
@@ -53,7 +53,7 @@ def margin_lines(pos_raw: DataFrame, item_master: DataFrame, product_lines: Data
                                                               F.col("cost").alias("kit_cost"))
     pos = clean.pos_lines(pos_raw, start, end)
     pos = pos.where(F.col("doc_type").isNotNull() & ~F.col("doc_type").startswith("Z"))
-    rows = pos.join(mapped, "item").join(kits, "item", "left")
+    rows = join_spread(pos, mapped.join(kits, "item", "left"), ["item"])
     unit_cost = F.coalesce(F.col("kit_cost"), F.col("item_last_cost"), F.lit(0))
     total = F.col("gross") + F.coalesce(F.col("excise"), F.lit(0))
     return rows.select(

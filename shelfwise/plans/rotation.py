@@ -45,11 +45,12 @@ class RotationSources:
     item_master: DataFrame
     store_master: DataFrame | None = None
     product_lines: DataFrame | None = None
+    categories: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, tables) -> RotationSources:
         return cls(tables.pos_lines, tables.stock_snapshots, tables.item_master, tables.store_master,
-                   tables.product_lines)
+                   tables.product_lines, tables.read("categories"))
 
 
 def item_costs(items: DataFrame, category: str | None) -> DataFrame:
@@ -127,6 +128,11 @@ def add_labels(rows: DataFrame, src: RotationSources, items: DataFrame, start, e
     dim = dim.select("item", F.col("name").alias("item_name"), "category", "line1", "line1_name",
                      F.col("stock_unit").alias("_su"), F.col("purchase_unit").alias("_pu"))
     out = rows.join(dim, "item", "left")
+    if src.categories is not None:
+        named = clean.categories(src.categories).groupBy("category").agg(F.min("category_name").alias("category_name"))
+        out = out.join(named, "category", "left")
+    else:
+        out = out.withColumn("category_name", F.lit(None).cast("string"))
     if src.store_master is not None:
         names = (clean.store_master(src.store_master).groupBy("company", "store")
                  .agg(F.min("store_name").alias("store_name")))
@@ -137,7 +143,7 @@ def add_labels(rows: DataFrame, src: RotationSources, items: DataFrame, start, e
     return out.select(
         "company", "day", "store", "warehouse", "item", "store_name", "item_name",
         F.coalesce("sold_unit", "_su", "_pu", F.lit(NO_SALE_UNIT)).alias("unit"),
-        "category", F.lit(None).cast("string").alias("category_name"), "line1", "line1_name",
+        "category", "category_name", "line1", "line1_name",
         "qty_sold", "revenue", "cost",
         F.when(sold_today, F.col("day")).alias("last_sale_pos"),
         "last_sale_stock",

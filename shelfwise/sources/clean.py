@@ -121,6 +121,10 @@ def product_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def categories(raw: DataFrame) -> DataFrame:
+    return raw.select(code("code").alias("category"), clean_name("name").alias("category_name"))
+
+
 def kit_parts(raw: DataFrame) -> DataFrame:
     return raw.select(
         code("parent").alias("parent"), code("component").alias("component"),

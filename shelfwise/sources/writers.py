@@ -24,6 +24,11 @@ from pyspark.sql.types import StructType
 from shelfwise.session import checkpoint_root
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing lies at its path; any other failure must not pass for an empty table."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with its declared schema, so partition values keep their declared types."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -50,7 +55,9 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, values:
     try:
         df = spark.read.schema(schema).option("basePath", path).parquet(pattern)
         return df.select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -67,9 +74,12 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_c
         try:
             spark.read.schema(schema).parquet(path).limit(0).collect()
             return
-        except Exception:
-            pass
-    spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
+    # Static, as a dynamic overwrite without rows would replace no partition.
+    (spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_cols).parquet(path))
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
