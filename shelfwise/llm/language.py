@@ -49,7 +49,7 @@ class PieceModel:
             own = order[k : k + _CHUNK]
             texts = joined([coded[i] for i in own])
             size = texts.ends - texts.starts
-            grid = np.full((LONGEST_PIECE + 1, len(own), int(size[0]) + 1), len(self.keys))
+            grid = np.full((LONGEST_PIECE + 1, len(own), int(size[0]) + 1), len(self.keys), np.int32)
             place = np.arange(len(texts.data))
             row = np.repeat(np.arange(len(own)), size)
             for n in range(1, LONGEST_PIECE + 1):

@@ -15,7 +15,8 @@ from shelfwise.llm.tables import running_total, stored
 
 SEQUENCE = 4096
 END = 1
-_KNOWN = 2_000_000
+#: Chunks whose ids a worker keeps; the first that it meets are the most frequent ones.
+_KNOWN = 500_000
 _SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _encoders: dict[str, tuple[object, dict[str, bytes]]] = {}
 
@@ -33,16 +34,15 @@ def token_bytes(texts: list[str | None], path: str) -> list[bytes]:
     """Ids of each text as little-endian unsigned 32-bit numbers, without special tokens.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of its
-    space-separated chunks in turn; each distinct chunk is encoded once per worker.
+    space-separated chunks in turn; frequent chunks are encoded once per worker.
     """
     tokenizer, known = _encoder(path)
-    if len(known) > _KNOWN:
-        known.clear()
     chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
     fresh = [c for c in {c for row in chunks for c in row} if c not in known]
-    for c, e in zip(fresh, tokenizer.encode_batch(fresh, add_special_tokens=False), strict=True):
-        known[c] = np.array(e.ids, "<u4").tobytes()
-    return [b"".join([known[c] for c in row]) for row in chunks]
+    found = {c: np.array(e.ids, "<u4").tobytes() for c, e in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True)}
+    if len(known) < _KNOWN:
+        known |= found
+    return [b"".join([known[c] if c in known else found[c] for c in row]) for row in chunks]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:

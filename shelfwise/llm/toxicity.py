@@ -27,7 +27,7 @@ LONGEST_RUN = 24
 #: Compounds share their first letters, so these are counted besides whole words.
 STEM = 5
 _STEPS = [(a, b, DECAY ** (b + 1)) for a, b in combinations(range(1, SPAN), 2)]
-_CHUNK = 20_000
+_CHUNK = 4_000
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +82,7 @@ def witnesses(toxic: np.ndarray, clean: np.ndarray, sizes: tuple[int, int]) -> t
 
 
 def train_words(
-    words: list[str], toxic: np.ndarray, clean: np.ndarray, sizes: tuple[int, int], stems: set[str], landmarks: int = 512
+    words: list[str], toxic: np.ndarray, clean: np.ndarray, sizes: tuple[int, int], stems: set[str], landmarks: int = 384
 ) -> np.ndarray:
     """A value for every letter triple, so that a word's summed value is the machine's decision on it.
 
@@ -109,15 +109,21 @@ def train_words(
     values, vectors = np.linalg.eigh((basis.T @ basis).astype(np.float64))
     held = values > 1e-4 * values.max()
     root = vectors[:, held] / np.sqrt(values[held])
-    inside = np.concatenate([word_scores([w[:LONGEST_RUN] for w in words[k : k + _CHUNK]], basis) for k in range(0, len(words), _CHUNK)])
-    points = np.hstack([inside @ root, np.ones((len(words), 1))])
+    root = root.astype(np.float32)
+    points = np.ones((len(words), root.shape[1] + 1), np.float32)
+    for k in range(0, len(words), _CHUNK):
+        points[k : k + _CHUNK, :-1] = word_scores([w[:LONGEST_RUN] for w in words[k : k + _CHUNK]], basis) @ root
     label = np.where(witness, 1.0, -1.0)
     cost = np.where(witness, 0.5 * len(words) / witness.sum(), 0.5 * len(words) / (~witness).sum()) * np.sqrt(seen / seen.mean())
     weight = np.zeros(points.shape[1])
     for _ in range(12):
-        active = label * (points @ weight) < 1
-        chosen_points = points[active] * cost[active, None]
-        weight = np.linalg.solve(chosen_points.T @ points[active] + 1.0 * np.eye(len(weight)), chosen_points.T @ label[active])
+        square, right = np.eye(len(weight)), np.zeros(len(weight))
+        for k in range(0, len(points), _CHUNK):
+            some = points[k : k + _CHUNK].astype(np.float64)
+            pull = np.where(label[k : k + _CHUNK] * (some @ weight) < 1, cost[k : k + _CHUNK], 0.0)
+            square += (some * pull[:, None]).T @ some
+            right += some.T @ (pull * label[k : k + _CHUNK])
+        weight = np.linalg.solve(square, right)
     table[:, 0] = basis @ (root @ weight[:-1])
     return np.vstack([table, [[weight[-1]]]]).astype(np.float32)
 
@@ -152,11 +158,11 @@ def _logistic(points: np.ndarray, label: np.ndarray) -> np.ndarray:
     return weight
 
 
-def learn_toxicity(labelled: DataFrame, per_class: int = 3000) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, per_class: int = 2500) -> ToxicityModel:
     """Learn from about ``per_class`` documents of each label; ``labelled`` has doc_id, text and toxic (0 or 1).
 
     Two thirds of the sample teach the words, the rest the curve. Of the words that only one document of the
-    sample has, a quarter is learned from.
+    sample has, one in twelve is learned from.
     """
     sample = class_sample(labelled.where("toxic in (0, 1)"), "toxic", per_class)
     taught = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(3)) > 0
@@ -165,7 +171,7 @@ def learn_toxicity(labelled: DataFrame, per_class: int = 3000) -> ToxicityModel:
     def counted(parts: Column) -> pd.DataFrame:
         pairs = sample.where(taught).select("toxic", F.explode(parts).alias("word"))
         counts = pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        return counts.where("toxic + clean > 1 or crc32(word) % 4 = 0").toPandas()
+        return counts.where("toxic + clean > 1 or crc32(word) % 12 = 0").toPandas()
 
     table = counted(words)
     sizes = {r["toxic"]: r["count"] for r in sample.where(taught).groupBy("toxic").count().collect()}

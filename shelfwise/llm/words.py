@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.textbytes import Texts, slices
 
-_MOST = 1_000_000
+_MOST = 500_000
 _NOT_LETTERS = re.compile(r"[^\w\n]+|[\d_]+")
 _known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -49,6 +49,7 @@ def word_values(texts: Texts, model: str, score: Callable[[list[str]], np.ndarra
         order = np.argsort(keys, kind="stable")
         values = fresh if values is None else np.concatenate([values, fresh])
         keys, values = keys[order], values[order]
+        _known.clear()  # a worker outlives its job, whose model is then of no use
         _known[model] = (keys, values)
         at = np.searchsorted(keys, hashes)
     return texts.row_of(begin), values[at[back]]
