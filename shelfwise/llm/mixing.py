@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import WORD, running_total
+from shelfwise.llm.tables import WORD, running_total, stored
 
 #: Starting offsets tried for each source, spread evenly over one step.
 OFFSETS = 32
@@ -68,7 +68,8 @@ def document_shares(docs: DataFrame, **shares: object) -> DataFrame:
 
 
 def _copies(rows: DataFrame, **shares: object) -> DataFrame:
-    narrow = rows.select("source", "id", "size", "mark")
+    """Add source_size, target and copies to rows of source, id, size and mark; the texts are counted once for all sums."""
+    narrow = stored(rows.select("source", "id", "size", "mark"), "sizes")
     sizes = narrow.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, **shares)
     size_class = F.floor(F.log2(F.col("size") + 1) * 4)
@@ -92,5 +93,5 @@ def _copies(rows: DataFrame, **shares: object) -> DataFrame:
     )
     tries = F.array(*(F.struct(F.abs(F.col(f"t{i}") - F.col("goal")), F.lit(u).alias("u")) for i, u in enumerate(offsets)))
     best = totals.select(F.col("source").alias("of_source"), F.array_min(tries)["u"].alias("offset"))
-    chosen = counted(rows).join(best, F.col("source").eqNullSafe(F.col("of_source")))
+    chosen = counted(rows if "row" in rows.columns else narrow).join(best, F.col("source").eqNullSafe(F.col("of_source")))
     return chosen.withColumn("copies", emitted(F.col("offset")).cast("long"))
