@@ -17,6 +17,8 @@ SEQUENCE = 4096
 END = 1
 #: Chunks whose ids a worker keeps; the first that it meets are the most frequent ones.
 _KNOWN = 500_000
+#: A character that is always a token of its own; it keeps chunks apart that are encoded together.
+_MARK = "\x01"
 _SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _encoders: dict[str, tuple[object, dict[str, bytes]]] = {}
 
@@ -26,10 +28,23 @@ def _encoder(path: str) -> tuple[object, dict[str, bytes]]:
     if path not in _encoders:
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker on every core
         _encoders[path] = (Tokenizer.from_file(path), {})
     return _encoders[path]
 
 
+def _encoded(tokenizer: object, chunks: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Each chunk and its ids; one call encodes many chunks, which costs less than a call for each."""
+    plain = [c for c in chunks if _MARK not in c]
+    groups = [plain[k : k + 256] for k in range(0, len(plain), 256)] + [[c] for c in chunks if _MARK in c]
+    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids[0]
+    together = tokenizer.encode_batch_fast([f" {_MARK} ".join(g) for g in groups], add_special_tokens=False)
+    for group, found in zip(groups, together, strict=True):
+        ids = np.array(found.ids, "<u4")
+        data, breaks = ids.tobytes(), (np.flatnonzero(ids == mark) if len(group) > 1 else np.zeros(0, int)) * 4
+        yield from zip(group, (data[b:e] for b, e in zip([0, *(breaks + 4).tolist()], [*breaks.tolist(), len(data)])), strict=True)
+
+
 def token_bytes(texts: list[str | None], path: str) -> list[bytes]:
     """Ids of each text as little-endian unsigned 32-bit numbers, without special tokens.
 
@@ -39,7 +54,7 @@ def token_bytes(texts: list[str | None], path: str) -> list[bytes]:
     tokenizer, known = _encoder(path)
     chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
     fresh = [c for c in {c for row in chunks for c in row} if c not in known]
-    found = {c: np.array(e.ids, "<u4").tobytes() for c, e in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True)}
+    found = dict(_encoded(tokenizer, fresh))
     if len(known) < _KNOWN:
         known |= found
     return [b"".join([known[c] if c in known else found[c] for c in row]) for row in chunks]
