@@ -105,7 +105,7 @@ def _index(texts: Texts) -> dict[str, object]:
     for k in range(EDITS + 1):
         at, size = _segment(end - begin, k)
         keys.append(_key(texts.hashes(begin + at, begin + at + size), end - begin, k))
-    return {"key": np.concatenate(keys), "line": np.tile(line.view(np.int64), EDITS + 1)}
+    return {"key": np.concatenate(keys), "a": np.tile(line.view(np.int64), EDITS + 1)}
 
 
 def _probes(texts: Texts) -> dict[str, object]:
@@ -125,7 +125,7 @@ def _probes(texts: Texts) -> dict[str, object]:
                 start = (begin + at + move)[fits]
                 keys.append(_key(texts.hashes(start, start + length[fits]), (size - less)[fits], k))
                 lines.append(line[fits].view(np.int64))
-    return {"key": np.concatenate(keys), "line": np.concatenate(lines)}
+    return {"key": np.concatenate(keys), "b": np.concatenate(lines)}
 
 
 def _bodies(texts: Texts) -> dict[str, object]:
@@ -142,13 +142,15 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def close_lines(texts: DataFrame) -> DataFrame:
     """Groups of different lines of ``texts`` (text) within EDITS edits: id (a line's hash) and component."""
-    index = map_texts(texts, "key long, line long", _index).repartition("key").dropDuplicates(["key", "line"])
-    probes = map_texts(texts, "key long, line long", _probes).repartition("key").dropDuplicates(["key", "line"])
-    met = index.withColumnRenamed("line", "a").join(probes.withColumnRenamed("line", "b"), "key").where("a <> b")
+    lines = map_texts(texts, "line long, body binary", _bodies).repartition("line").dropDuplicates(["line"])
+    lines = stored(lines, "lines")
+    bodies = lines.select(F.col("body").alias("text"))
+    index = map_texts(bodies, "key long, a long", _index)
+    probes = map_texts(bodies, "key long, b long", _probes)
+    met = index.join(probes, "key").where("a <> b")
     pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    bodies = map_texts(texts, "line long, body binary", _bodies).join(needed, "line", "left_semi")
-    bodies = stored(bodies.dropDuplicates(["line"]), "lines")
+    bodies = stored(lines.join(needed, "line", "left_semi"), "paired-lines")
     both = pairs.join(bodies.select(F.col("line").alias("a"), F.col("body").alias("x")), "a")
     both = both.join(bodies.select(F.col("line").alias("b"), F.col("body").alias("y")), "b")
     return components(both.select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long"))
