@@ -134,13 +134,18 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool
     """
     spark = docs.sparkSession
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = stored(tokenized_pieces(docs, path, with_ids), "pieces")
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    pieces = tokenized_pieces(docs, path, with_ids)
+    numbered = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    slim = numbered.drop("ids")  # places are worked out without the ids, which then move once
+    counts = {r["length"]: r["count"] for r in slim.groupBy("length").count().collect()}
     names = "of_length long, first_rank long, each long, first_sequence long, sequences long, used long"
     plan = F.broadcast(spark.createDataFrame(plan_sequences(counts), names))
-    ranked = running_total(pieces, ["length"], ["doc_id", "piece", "ids_crc32"], "rank")
+    ranked = running_total(slim, ["length"], ["doc_id", "piece", "ids_crc32"], "rank")
     at = F.col("rank") - F.col("first_rank")
     hit = (F.col("length") == F.col("of_length")) & (at >= 0) & (at < F.col("each") * F.col("sequences"))
     sequence = (F.col("first_sequence") + F.floor(at / F.col("each"))).cast("long")
     offset = (F.col("used") + at % F.col("each") * F.col("length")).cast("long")
-    return ranked.join(plan, hit).select(*pieces.columns, sequence.alias("sequence_id"), offset.alias("offset"))
+    placed = ranked.join(plan, hit).select(*slim.columns, sequence.alias("sequence_id"), offset.alias("offset"))
+    if with_ids:
+        placed = placed.join(numbered.select("row", "ids"), "row")
+    return placed.select(*pieces.columns, "sequence_id", "offset")
