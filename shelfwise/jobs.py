@@ -53,7 +53,8 @@ def asof_snapshot(spark: SparkSession, source_dir: str, start="2025-12-20", end=
                   year_floor=True) -> DataFrame:
     """Stock per key and day from the latest monthly snapshot not after the day's month."""
     t = Tables(spark, source_dir)
-    position = stock.stock_position(clean.stock_snapshots(t.stock_snapshots))
+    first = as_date(start).replace(month=1, day=1) if year_floor else None
+    position = stock.stock_position(clean.stock_snapshots(t.stock_snapshots, first, end))
     days = stock.asof_days(position, start, end, year_floor=year_floor)
     return days.select("company", "store", "warehouse", "item", "day", "stock_month", "available")
 
@@ -114,7 +115,7 @@ def rebuild_daily_stock(spark: SparkSession, source_dir: str, month="2026-02-01"
     first = as_date(month).replace(day=1)
     prev = (first - dt.timedelta(days=1)).replace(day=1)
     last = (first + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
-    snaps = clean.stock_snapshots(t.stock_snapshots).where(F.col("month") == F.lit(prev))
+    snaps = clean.stock_snapshots(t.stock_snapshots, prev, prev).where(F.col("month") == F.lit(prev))
     opening = snaps.groupBy(*moves_ops.KEY).agg(F.sum("on_hand").alias("opening"))
     moves = clean.stock_moves(t.stock_moves, first, last)
     return moves_ops.rebuild_daily_stock(moves, opening, first)
@@ -146,12 +147,12 @@ def sales_by_line(spark: SparkSession, source_dir: str, start="2026-02-22", end=
                   target: str | None = None) -> DataFrame:
     """Daily sales fact per store, branch, till, day, document, seller, category and line.
 
-    With ``target``, the range is loaded into the sales table there (see ``sales_fact_load`` for the
-    scheduled load with checks and ledger) and the stored rows of the range are returned.
+    The loaded company-days of the sales table in ``target`` are replaced, the load is checked, and the stored
+    rows of the range are returned. The verdict per company is kept in ``target`` (see ``load_verdict``).
     """
     t = Tables(spark, source_dir)
     fact = sales.sales_by_line(t.pos_lines, t.item_master, t.store_master, start, end)
-    return _replace_days(spark, fact, target, start, end)
+    return _replace_days(spark, fact, _out(spark, "sales", target), start, end, "net")
 
 
 def reconcile_sales_totals(spark: SparkSession, source_dir: str, start="2026-02-22",
@@ -169,8 +170,9 @@ def _margin(spark, source_dir, start, end):
 
 def margin_lines(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08",
                  target: str | None = None) -> DataFrame:
-    """Line-level margin fact; with ``target``, written over its company-days there and read back."""
-    return _replace_days(spark, _margin(spark, source_dir, start, end).select(*margin.COLUMNS), target, start, end)
+    """Line-level margin fact, written over its company-days of the margin table in ``target``, checked and read back."""
+    lines = _margin(spark, source_dir, start, end).select(*margin.COLUMNS)
+    return _replace_days(spark, lines, _out(spark, "margin", target), start, end, "revenue")
 
 
 def invoice_margin(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
@@ -234,20 +236,25 @@ def rotation_catalog(spark: SparkSession, source_dir: str, start="2026-02-22", e
                      category="4", target: str | None = None) -> DataFrame:
     """Rotation per item with variants collapsed, retail stores only, zero-stock rows with a cost kept.
 
-    With ``target``, the loaded company-days of the catalog rotation table there are replaced and the
-    stored rows of the range are returned.
+    The loaded company-days of the catalog rotation table in ``target`` are replaced and the stored rows of the
+    range are returned.
     """
     rows = variants.rotation_catalog(_src(spark, source_dir), start, end, category)
-    return _replace_days(spark, rows, target, start, end)
+    return _replace_days(spark, rows, _out(spark, "catalog", target), start, end, "revenue")
 
 
-def _replace_days(spark: SparkSession, rows: DataFrame, target: str | None, start, end) -> DataFrame:
-    """Without a target, the rows; with one, the rows written over their company-days and read back."""
-    if target is None:
-        return rows
-    schema = rows.schema
-    writers.replace_partitions(spark, target, rows, schema, loads.PARTITIONS)
-    return writers.read_days(spark, target, schema, as_date(start), as_date(end))
+def _replace_days(spark: SparkSession, rows: DataFrame, target: str, start, end, measure: str) -> DataFrame:
+    """Write rows over their company-days of the table in ``target``, keep the load's verdict beside it, read the range back."""
+    schema, table = rows.schema, f"{target}/table"
+    writers.replace_partitions(spark, table, rows, schema, loads.PARTITIONS)
+    stored = writers.read_days(spark, table, schema, as_date(start), as_date(end))
+    loads.keep_verdict(stored, target, start, end, measure)
+    return stored
+
+
+def load_verdict(spark: SparkSession, target: str) -> DataFrame:
+    """Verdict per company of the last load into ``target``: status and the checks that fired."""
+    return spark.read.schema(loads.VERDICT_SCHEMA).parquet(f"{target}/verdict")
 
 
 def rotation_movements(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08",
@@ -533,8 +540,9 @@ def sales_fact_load(spark: SparkSession, source_dir: str, mode="daily", as_of="2
     t = Tables(spark, source_dir)
     root = _out(spark, "sales-load", target)
     sales_path = f"{root}/sales"
-    loads.sales_fact_load(spark, t.pos_lines, t.item_master, t.store_master, sales_path, f"{root}/ledger",
-                          f"{root}/rollups", mode, as_of).checkpoint(eager=True)
+    health = loads.sales_fact_load(spark, t.pos_lines, t.item_master, t.store_master, sales_path, f"{root}/ledger",
+                                   f"{root}/rollups", mode, as_of)
+    health.write.mode("overwrite").parquet(f"{root}/verdict")
     return writers.read_table(spark, sales_path, loads.SALES_SCHEMA).select(
         "company", "store", "branch", "till", "day", "doc_type", "doc_no", "seller", "category", "line1", "net",
         "gross")
@@ -545,8 +553,9 @@ def margin_fact_load(spark: SparkSession, source_dir: str, mode="weekly", as_of=
     """Scheduled margin load into the margin table; returns the table after the load."""
     t = Tables(spark, source_dir)
     root = _out(spark, "margin-load", target)
-    loads.margin_fact_load(spark, t.pos_lines, t.item_master, t.product_lines, t.kit_parts, f"{root}/margin",
-                           f"{root}/ledger", mode, as_of).checkpoint(eager=True)
+    health = loads.margin_fact_load(spark, t.pos_lines, t.item_master, t.product_lines, t.kit_parts, f"{root}/margin",
+                                    f"{root}/ledger", mode, as_of)
+    health.write.mode("overwrite").parquet(f"{root}/verdict")
     return writers.read_table(spark, f"{root}/margin", loads.MARGIN_SCHEMA).select(
         "line_id", "company", "day", "revenue", "cost")
 

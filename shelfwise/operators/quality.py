@@ -82,7 +82,8 @@ def source_gaps(day_counts: DataFrame, companies: DataFrame, start, end) -> Data
 def empty_load_cause(day_counts: DataFrame, target_days: DataFrame, companies: DataFrame, start, end) -> DataFrame:
     """For each company-day of the range the target lacks: the source's row count and the likely cause."""
     grid = companies.select("company", _days(start, end).alias("day"))
-    lacking = grid.join(target_days, ["company", "day"], "left_anti")
+    loaded = target_days.where(F.col("day").between(date_lit(start), date_lit(end))).distinct()
+    lacking = grid.join(loaded, ["company", "day"], "left_anti")
     out = lacking.join(day_counts, ["company", "day"], "left")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     cause = F.when(rows == 0, F.lit("source_empty")).otherwise(F.lit("load_lost"))
@@ -109,9 +110,12 @@ def silent_stores(store_days: DataFrame, watched: DataFrame, as_of, lookback: in
 
 
 def missing_stores(source_store_days: DataFrame, target_store_days: DataFrame) -> DataFrame:
-    """(company, day, store) present in the source and absent from the target; presence only."""
-    return source_store_days.select("company", "day", "store").subtract(
-        target_store_days.select("company", "day", "store"))
+    """(company, day, store) present in the source and absent from the target; presence only.
+
+    Both sides are reduced to distinct store-days first, so raw lines never meet in the comparison.
+    """
+    days = ["company", "day", "store"]
+    return source_store_days.select(*days).distinct().subtract(target_store_days.select(*days).distinct())
 
 
 def load_health(companies: DataFrame, flags: dict[str, DataFrame]) -> DataFrame:

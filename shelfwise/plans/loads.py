@@ -236,6 +236,15 @@ def post_load_health(stored: DataFrame, loaded: DataFrame, lo, hi, measure: str,
     return quality.load_health(companies, flags)
 
 
+VERDICT_SCHEMA = "company string, status string, reasons array<string>"
+
+
+def keep_verdict(stored: DataFrame, target: str, start, end, measure: str) -> None:
+    """Check the loaded range and write the verdict per company to ``target``, where it replaces the last one."""
+    health = post_load_health(stored, _day_counts(stored), as_date(start), as_date(end), measure)
+    health.write.mode("overwrite").parquet(f"{target}/verdict")
+
+
 # --- derived tables -------------------------------------------------------------------------
 
 STORE_DAY_SCHEMA = _schema("company string, day date, store string, documents long, net dec, gross dec")

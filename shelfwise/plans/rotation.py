@@ -77,7 +77,8 @@ def rotation_sales(pos_raw: DataFrame, start, end, keep_null_z: bool = True, rev
 def rotation_stock(snap_raw: DataFrame, items: DataFrame, start, end, category: str | None = "4",
                    year_floor: bool = True) -> DataFrame:
     """Stock grid: one row per key and day that has an as-of snapshot month, with item costs."""
-    snaps = clean.stock_snapshots(snap_raw).where(clean.main_warehouse("warehouse"))
+    first = as_date(start).replace(month=1, day=1) if year_floor else None
+    snaps = clean.stock_snapshots(snap_raw, first, end).where(clean.main_warehouse("warehouse"))
     position = stock_position(snaps).join(item_costs(items, category), "item")
     return asof_days(position, start, end, year_floor=year_floor)
 

@@ -56,7 +56,7 @@ def rotation_catalog(src: RotationSources, start, end, category: str = "4") -> D
     stores = clean.store_master(src.store_master).groupBy("company", "store").agg(
         F.max(F.col("is_retail")).alias("_retail"))
     non_retail = stores.where(~F.col("_retail")).select("company", "store")
-    snaps = (clean.stock_snapshots(src.stock_snapshots).where(clean.main_warehouse("warehouse"))
+    snaps = (clean.stock_snapshots(src.stock_snapshots, start.replace(month=1, day=1), end).where(clean.main_warehouse("warehouse"))
              .where((F.col("store") != "") & (F.col("item") != "")))
     grid = asof_days(stock_position(snaps).join(scope, "item"), start, end, year_floor=True)
     grid = grid.join(non_retail, ["company", "store"], "left_anti")
@@ -135,9 +135,9 @@ def rotation_movements(src: RotationSources, moves_raw: DataFrame, start, end, c
     return out.where(_active("qty_sold", "revenue", "stock_available", "unit_cost")).drop("unit_cost")
 
 
-def _variant_stock(snap_raw: DataFrame) -> DataFrame:
+def _variant_stock(snap_raw: DataFrame, first=None, last=None) -> DataFrame:
     """Per key, variant and month: on-hand, stock value (unit cost, else last cost) and latest sale date."""
-    snaps = clean.stock_snapshots(snap_raw).where(clean.main_warehouse("warehouse") & F.col("month").isNotNull())
+    snaps = clean.stock_snapshots(snap_raw, first, last).where(clean.main_warehouse("warehouse") & F.col("month").isNotNull())
     return snaps.groupBy(*VKEY, "month").agg(
         F.sum("on_hand").cast(QTY).alias("on_hand"),
         F.sum(F.col("on_hand") * stock_value_cost("unit_cost", "last_cost")).cast(MONEY).alias("stock_value"),
@@ -176,7 +176,7 @@ def rotation_sales_led(pos_raw: DataFrame, snap_raw: DataFrame, start, end) -> D
     """Key-days per variant with POS lines, with stock of exactly that day's month (0 when none)."""
     start, end = as_date(start), as_date(end)
     sales = _variant_sales(pos_raw, start, end, z_filter=False).withColumn("month", F.trunc("day", "month"))
-    stock = _variant_stock(snap_raw).drop("last_sale")
+    stock = _variant_stock(snap_raw, start, end).drop("last_sale")
     rows = sales.join(stock, [*VKEY, "month"], "left")
     return rows.select(
         *KEY[:1], "day", *VKEY[1:], "qty_sold", "revenue",
@@ -196,7 +196,7 @@ def rotation_store(pos_raw: DataFrame, snap_raw: DataFrame, store_master: DataFr
     else the latest day with positive quantity within ``seed_days`` before.
     """
     start, end = as_date(start), as_date(end)
-    snaps = clean.stock_snapshots(snap_raw).where(clean.main_warehouse("warehouse", "store"))
+    snaps = clean.stock_snapshots(snap_raw, last=end).where(clean.main_warehouse("warehouse", "store"))
     monthly = snaps.where(F.col("month").isNotNull()).groupBy(*SKEY, "month").agg(
         F.sum("available").cast(QTY).alias("stock_available"),
         F.sum(F.col("available") * F.col("unit_cost")).cast(MONEY).alias("stock_value"),
@@ -239,7 +239,7 @@ def rotation_dashboard(pos_raw: DataFrame, snap_raw: DataFrame, start, end, as_o
     sales = lines.groupBy(*SKEY).agg(
         F.sum("qty").cast(QTY).alias("units"), F.sum("net").cast(MONEY).alias("revenue"),
         F.sum(F.coalesce(F.col("cost"), F.lit(0))).cast(MONEY).alias("cost"))
-    snaps = (clean.stock_snapshots(snap_raw).where(clean.main_warehouse("warehouse"))
+    snaps = (clean.stock_snapshots(snap_raw, start, start).where(clean.main_warehouse("warehouse"))
              .where(F.col("month") == date_lit(start.replace(day=1))))
     stock = snaps.groupBy(*SKEY).agg(
         F.sum("on_hand").cast(QTY).alias("on_hand"), F.sum("booked_value").cast(MONEY).alias("booked_value"),

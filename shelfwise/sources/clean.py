@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.costs import MONEY, QTY
-from shelfwise.functions.dates import day_text, parse_day, parse_hhmm, parse_month, raw_day_between
+from shelfwise.functions.dates import day_text, month_text, parse_day, parse_hhmm, parse_month, raw_day_between
 from shelfwise.functions.text import clean_name, code
 
 POS_CODES = (
@@ -53,8 +53,16 @@ def main_warehouse(c: str | Column = "warehouse", store: str | Column | None = N
     return c == F.concat(store, F.lit("01"))
 
 
-def stock_snapshots(raw: DataFrame) -> DataFrame:
-    """Snapshot rows with trimmed codes, ``month`` as its first day and parsed dates."""
+def stock_snapshots(raw: DataFrame, first=None, last=None) -> DataFrame:
+    """Snapshot rows with trimmed codes, ``month`` as its first day and parsed dates.
+
+    ``first`` and ``last`` are days whose months bound the rows; months are six-digit text, so text order is
+    month order and the bounds reach the scan.
+    """
+    if first is not None:
+        raw = raw.where(F.col("month") >= F.lit(month_text(first)))
+    if last is not None:
+        raw = raw.where(F.col("month") <= F.lit(month_text(last)))
     return raw.select(
         F.col("snapshot_id"),
         *[code(c).alias(c) for c in ("company", "store", "warehouse", "item", "variant")],
