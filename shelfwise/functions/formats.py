@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,36 +10,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _one_decimal(value: float, unit: str) -> str:
-    return f"{value:.1f}{unit}"
+def duration_text(micros) -> Column:
+    """Whole microseconds as ``45.0s`` under a minute, ``12.5m`` under an hour, else ``1.50h``; NULL stays NULL.
 
-
-def _duration_series(seconds: pd.Series) -> pd.Series:
-    # One decimal, rounded from the exact binary value (2.15 is stored just below 2.15, so 2.1),
-    # as Python formatting does; JVM formatting rounds the shortest decimal form instead.
-    def fmt(s):
-        if pd.isna(s):
-            return None
-        if s < 60:
-            return _one_decimal(s, "s")
-        if s < 3600:
-            return _one_decimal(s / 60, "m")
-        return _one_decimal(s / 3600, "h")
-    return seconds.map(fmt)
-
-
-def duration_text(seconds) -> Column:
-    """Seconds as ``45.0s`` under a minute, ``12.5m`` under an hour, else ``1.5h``; NULL stays NULL.
-
-    Used on run logs (one row per load run), so the vectorized Python step is small.
+    Decimal arithmetic keeps values exact, and ties round to the even digit.
     """
-    global _DURATION_UDF
-    if _DURATION_UDF is None:
-        _DURATION_UDF = F.pandas_udf(_duration_series, "string")
-    return _DURATION_UDF(_col(seconds).cast("double"))
+    exact = _col(micros).cast("decimal(20,0)")
 
+    def text(unit: int, decimals: int, mark: str) -> Column:
+        return F.concat(F.bround(exact / F.lit(unit).cast("decimal(10,0)"), decimals).cast("string"), F.lit(mark))
 
-_DURATION_UDF = None
+    return (F.when(exact < 60_000_000, text(1_000_000, 1, "s"))
+            .when(exact < 3_600_000_000, text(60_000_000, 1, "m"))
+            .otherwise(text(3_600_000_000, 2, "h")))
 
 
 def delay_text(minutes) -> Column:

@@ -430,10 +430,10 @@ def run_summary(spark: SparkSession, source_dir: str, target: str | None = None)
 def format_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report text for each run's duration, start delay and row count."""
     led = Tables(spark, source_dir).load_ledger
-    secs = (F.unix_micros(F.col("ended_at")) - F.unix_micros(F.col("started_at"))) / F.lit(1e6)
+    took = F.unix_micros(F.col("ended_at")) - F.unix_micros(F.col("started_at"))
     due = F.unix_date(F.date_add(F.col("day"), 1)).cast("long") * 86_400_000_000  # midnight UTC in any session zone
     delay = (F.unix_micros(F.col("started_at")) - due) / F.lit(60e6)
-    return led.select("run_id", formats.duration_text(secs).alias("duration_text"),
+    return led.select("run_id", formats.duration_text(took).alias("duration_text"),
                       formats.delay_text(delay).alias("delay_text"), formats.thousands_dot("rows").alias("rows_text"))
 
 

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from shelfwise import jobs
+from shelfwise.functions.formats import duration_text
 from shelfwise.operators import quality
 from shelfwise.plans import loads
 from shelfwise.sources import writers
@@ -68,3 +69,10 @@ def test_tables_without_rows_are_read_as_empty(spark, scratch):
     path = os.path.join(scratch, "none")
     writers.ensure_table(spark, path, loads.STORE_DAY_SCHEMA, loads.PARTITIONS)
     assert writers.read_days(spark, path, loads.STORE_DAY_SCHEMA, dt.date(2026, 1, 1), dt.date(2026, 1, 2)).count() == 0
+
+
+def test_durations_round_exact_values_to_even(spark):
+    seconds = {"0": "0.0s", "2.15": "2.2s", "2.25": "2.2s", "59.99": "60.0s", "60": "1.0m", "750": "12.5m", "3600": "1.00h", "5418": "1.50h", "5454": "1.52h"}
+    rows = spark.createDataFrame([(s,) for s in [*seconds, None]], "s string")
+    got = {r.s: r.text for r in rows.select("s", duration_text(F.expr("cast(cast(s as decimal(12,2)) * 1000000 as long)")).alias("text")).collect()}
+    assert got == seconds | {None: None}

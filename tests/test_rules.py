@@ -85,6 +85,6 @@ def test_document_classes(spark):
 def test_report_formats(spark):
     df = spark.createDataFrame([(45.0, 45.4, 1469196.0), (750.0, 413.0, 999.0), (5400.0, 1560.0, None),
                                 (None, 1440.0, 0.0)], "s double, m double, v double")
-    got = [tuple(r) for r in df.select(duration_text("s"), delay_text("m"), thousands_dot("v")).collect()]
-    assert got == [("45.0s", "45m", "1.469.196"), ("12.5m", "6h 53m", "999"), ("1.5h", "1d 2h", None),
+    got = [tuple(r) for r in df.select(duration_text(F.col("s") * 1_000_000), delay_text("m"), thousands_dot("v")).collect()]
+    assert got == [("45.0s", "45m", "1.469.196"), ("12.5m", "6h 53m", "999"), ("1.50h", "1d 2h", None),
                    (None, "1d", "0")]
