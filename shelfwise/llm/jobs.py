@@ -43,7 +43,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-copies."""
-    return minhash.near_copies(_documents(spark, folder)).drop("mark")
+    return minhash.near_copies(_documents(spark, folder)).drop("mark", "component")
 
 
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,8 +104,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Equal texts are one class from the start. Classes that share a band of their signatures are candidates. Each is first held
     against the smallest class of its bucket; only where a bucket still spans several groups are its members of
     different groups compared with each other, so large groups of copies cost little and no link is left out.
-    Links are transitive. Returns doc_id, mark (a hash of the text), group_id (smallest doc_id of the group) and
-    kept (true for that document). A text without words is linked only with equal texts; null counts as empty.
+    Links are transitive. Returns doc_id, mark (a hash of the text), component (the group, told apart even where ids are
+    null or repeated), group_id (smallest doc_id of the group) and kept (true for that document). A text without words is linked only with equal texts; null counts as empty.
     """
     text = F.coalesce("text", F.lit("")).alias("text")
     docs = docs.select("doc_id", text).withColumn("mark", F.xxhash64("text"))
@@ -132,12 +132,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     named = stored(named.select("doc_id", "mark", F.coalesce("component", "mark").alias("component")), "groups")
     first = named.groupBy(F.col("component").alias("of_group")).agg(F.min("doc_id").alias("group_id"))
     named = named.join(first, F.col("component") == F.col("of_group"))
-    return named.select("doc_id", "mark", "group_id", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
+    return named.select("doc_id", "mark", "component", "group_id", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one document of each group of near-copies; columns are kept."""
-    kept = near_copies(docs, similarity).where("kept").groupBy("group_id").agg(F.min("mark").alias("mark"))
+    kept = near_copies(docs, similarity).where("kept").groupBy("component").agg(F.min("mark").alias("mark"), F.min("group_id").alias("group_id"))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("mark"), F.col("doc_id").alias("group_id"))
-    same = rows["mark"].eqNullSafe(kept["mark"]) & rows["group_id"].eqNullSafe(kept["group_id"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["group_id", "mark"]).select("row.*")
+    same = (rows["mark"] == kept["mark"]) & rows["group_id"].eqNullSafe(kept["group_id"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["mark"]).select("row.*")

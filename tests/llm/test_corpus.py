@@ -134,6 +134,14 @@ def test_near_copies_share_a_group(docs):
     assert minhash.near_copies(_empty(docs)).count() == 0
 
 
+def test_texts_under_null_or_repeated_ids_all_stay(spark):
+    texts = [_text(i, 40) for i in range(6)]
+    rows = [(i, t, None, None, None, None) for i, t in zip([None, None, None, 5, 5, 6], texts)]
+    rows += [(None, texts[0], None, None, None, None), (7, texts[3], None, None, None, None)]
+    kept = minhash.drop_near_copies(spark.createDataFrame(rows, DOCS)).select("text").collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a long, b long")
     got = {r.id: r.component for r in graph.components(links).collect()}
