@@ -16,7 +16,8 @@ from shelfwise.llm.words import map_texts
 
 #: Edits (bytes inserted, dropped or changed) within which two lines count as equal.
 EDITS = 2
-#: Shorter lines are left alone: they repeat by nature.
+#: Lines with fewer characters and fewer words must be equal: a few edits there make another line.
+LEAST_CHARS = 20
 LEAST_WORDS = 5
 
 
@@ -59,20 +60,25 @@ def edits_within(one: bytes, two: bytes, most: int) -> bool:
     return score <= most
 
 
-def _long_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin, end and hash of every line with enough words."""
+def _sums(marks: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(marks)])
+
+
+def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and hash of every line with a word, and whether it is long enough to be compared with edits."""
     begin, end = texts.lines()
-    words = np.zeros(len(texts.data) + 1, np.int64)
-    words[texts.words()[0] + 1] = 1
-    words = np.cumsum(words)
-    enough = words[end] - words[begin] >= LEAST_WORDS
-    begin, end = begin[enough], end[enough]
-    return begin, end, texts.hashes(begin, end)
+    first = np.zeros(len(texts.data), bool)
+    first[texts.words()[0]] = True
+    words, chars = _sums(first), _sums(texts.data & 0xC0 != 0x80)
+    words, chars = words[end] - words[begin], chars[end] - chars[begin]
+    some = words > 0
+    begin, end, long = begin[some], end[some], ((words >= LEAST_WORDS) | (chars >= LEAST_CHARS))[some]
+    return begin, end, texts.hashes(begin, end), long
 
 
 def _places(texts: Texts) -> dict[str, object]:
-    """For every text, the hashes of its long lines and their numbers among all its lines."""
-    begin, _, line = _long_lines(texts)
+    """For every text, the hashes of its lines and their numbers among all its lines."""
+    begin, _, line, _ = _lines(texts)
     row = texts.row_of(begin)
     breaks = np.concatenate([[0], np.cumsum(texts.data == 10)])
     ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(texts.starts)))]).astype(np.int32)
@@ -84,8 +90,9 @@ def _places(texts: Texts) -> dict[str, object]:
 
 
 def _distinct(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    begin, end, line = _long_lines(texts)
-    line, first = np.unique(line, return_index=True)
+    begin, end, line, long = _lines(texts)
+    begin, end = begin[long], end[long]
+    line, first = np.unique(line[long], return_index=True)
     return begin[first], end[first], line
 
 
@@ -159,10 +166,10 @@ def close_lines(texts: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, ...) without lines that come within two edits of an earlier line.
 
-    Lines of fewer than five words stay. Near-equal lines form groups, links being transitive; the first line of a group
+    Lines of fewer than 20 characters and five words go only if they are equal to an earlier one; blank lines stay. Near-equal lines form groups, links being transitive; the first line of a group
     stays, by doc_id and then by place. Lines are found by cutting them into three segments, one of which
     two edits must leave whole, and looking up substrings of other lines among these. Every document
-    stays, even if no line is left. Adds n_lines and n_removed (lines of at least five words, and how many of them went);
+    stays, even if no line is left. Adds n_lines and n_removed (lines with a word, and how many of them went);
     columns are kept, and a column n_chars follows the new text. Null texts stay null; repeated rows count as one document.
     """
     whole = F.struct(*(docs[c] for c in docs.columns)).alias("row")

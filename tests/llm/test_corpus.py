@@ -121,7 +121,15 @@ def test_lines_within_two_edits_of_an_earlier_one_go(spark):
     line = "one two three four five six"
     rows = [(1, f"{line}\nshort", None, None, None, None), (2, f"{line[:-1]}\nshort\n{line}", None, None, None, None), (3, None, None, None, None, None)]
     got = {r.doc_id: (r.text, r.n_removed) for r in linedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert got == {1: (f"{line}\nshort", 0), 2: ("short", 2), 3: (None, 0)}
+    assert got == {1: (f"{line}\nshort", 0), 2: ("", 3), 3: (None, 0)}
+
+
+def test_short_lines_go_only_if_equal(spark):
+    chinese = "这是一个没有空格的长句子它会在别的文件里再次出现"
+    texts = [f"Rights reserved.\n\nPart 1\n{chinese}", f"Part 2\n\n \nRights reserved.\nab{chinese}"]
+    rows = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: (r.text, r.n_removed) for r in linedup.drop_repeated_lines(rows).collect()}
+    assert got == {0: (texts[0], 0), 1: ("Part 2\n\n ", 2)}
 
 
 def test_near_copies_share_a_group(docs):
