@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.graph import components
+from shelfwise.llm.minhash import band_keys, key_lists, linked, signatures
 from shelfwise.llm.tables import stored
 from shelfwise.llm.textbytes import Texts, mix
 from shelfwise.llm.words import map_texts
 
-#: Edits (bytes inserted, dropped or changed) within which two lines count as equal.
+#: Edits (bytes inserted, dropped or changed) within which two lines count as equal, whatever their length.
 EDITS = 2
+#: Longer lines may differ by one edit for so many bytes of the shorter one.
+BYTES_AN_EDIT = 20
+#: Bytes of the pieces whose sets are compared by signature, and the signature's bands and places a band.
+PIECE = 6
+BANDS = 30
+ROWS = 4
 #: Lines with fewer characters and fewer words must be equal: a few edits there make another line.
 LEAST_CHARS = 20
 LEAST_WORDS = 5
@@ -105,24 +111,13 @@ def _key(hashes: np.ndarray, size: np.ndarray, k: int) -> np.ndarray:
     return mix(hashes + mix((size * (EDITS + 1) + k).astype(np.uint64))).view(np.int64)
 
 
-def _index(texts: Texts) -> dict[str, object]:
-    """A key for each segment of each line: its bytes, its number and the length of the line."""
-    begin, end, line = _distinct(texts)
-    keys = []
-    for k in range(EDITS + 1):
-        at, size = _segment(end - begin, k)
-        keys.append(_key(texts.hashes(begin + at, begin + at + size), end - begin, k))
-    return {"key": np.concatenate(keys), "a": np.tile(line.view(np.int64), EDITS + 1)}
-
-
-def _probes(texts: Texts) -> dict[str, object]:
-    """Keys under which lines of the same or a slightly smaller length would be indexed if they were close.
+def _segments(texts: Texts, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that lines within EDITS of each other share, and the line of each; every text is one line.
 
-    Of EDITS + 1 segments at least one is untouched by the edits, and it can only have moved as far as the edits before
+    A line has the keys of its own segments and of those that a line of the same or a slightly smaller length would have. Of EDITS + 1 segments at least one is untouched by the edits, and it can only have moved as far as the edits before
     and after it allow, which leaves a few substrings for each segment and length.
     """
-    begin, end, line = _distinct(texts)
-    size = end - begin
+    begin, size = texts.starts, texts.ends - texts.starts
     keys, lines = [], []
     for less in range(EDITS + 1):
         for k in range(EDITS + 1):
@@ -131,8 +126,28 @@ def _probes(texts: Texts) -> dict[str, object]:
                 fits = (at + move >= 0) & (at + move + length <= size) & (size > less)
                 start = (begin + at + move)[fits]
                 keys.append(_key(texts.hashes(start, start + length[fits]), (size - less)[fits], k))
-                lines.append(line[fits].view(np.int64))
-    return {"key": np.concatenate(keys), "b": np.concatenate(lines)}
+                lines.append(line[fits])
+    return np.concatenate(keys), np.concatenate(lines)
+
+
+def _pieces(texts: Texts, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signature bands over the pieces of every line that allows more than EDITS edits, and the line of each."""
+    long = np.flatnonzero(texts.ends - texts.starts >= (EDITS + 1) * BYTES_AN_EDIT)
+    number = np.full(len(line), -1)
+    number[long] = np.arange(len(long))
+    begin = np.arange(max(len(texts.data) - PIECE + 1, 0))
+    row = texts.row_of(begin)
+    inside = (begin + PIECE <= texts.ends[row]) & (number[row] >= 0)
+    begin, row = begin[inside], number[row[inside]]
+    found = signatures(row, texts.hashes(begin, begin + PIECE), np.ones(len(row)), len(long), BANDS * ROWS)
+    return band_keys(found, BANDS).ravel().view(np.int64), np.repeat(line[long], BANDS)
+
+
+def _buckets(texts: Texts) -> dict[str, object]:
+    """For every line, here a text of its own, the keys under which it meets lines that may be close."""
+    line = np.arange(len(texts.starts))
+    keys, lines = map(np.concatenate, zip(_segments(texts, line), _pieces(texts, line)))
+    return {"buckets": key_lists(keys, lines, len(line))}
 
 
 def _bodies(texts: Texts) -> dict[str, object]:
@@ -141,34 +156,56 @@ def _bodies(texts: Texts) -> dict[str, object]:
     return {"line": line.view(np.int64), "body": pa.array([data[b:e] for b, e in zip(begin.tolist(), end.tolist())], pa.binary())}
 
 
+def edits_allowed(one: int, two: int) -> int:
+    """Edits within which lines of these sizes in bytes count as equal."""
+    return max(EDITS, min(one, two) // BYTES_AN_EDIT)
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = [edits_within(x, y, EDITS) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
+        pairs = zip(batch["x"].to_pylist(), batch["y"].to_pylist())
+        near = [edits_within(x, y, edits_allowed(len(x), len(y))) for x, y in pairs]
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
+def _verifier(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Keep the pairs (a, b) of lines that are close; bodies are fetched only for pairs of fitting sizes."""
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        sizes = lines.select("line", "size")
+        pairs = pairs.join(sizes.toDF("a", "of_a"), "a").join(sizes.toDF("b", "of_b"), "b")
+        most = F.greatest(F.lit(EDITS), F.floor(F.least("of_a", "of_b") / BYTES_AN_EDIT))
+        pairs = pairs.where(F.abs(F.col("of_a") - F.col("of_b")) <= most).select("a", "b")
+        both = pairs.join(lines.select(F.col("line").alias("a"), F.col("body").alias("x")), "a")
+        both = both.join(lines.select(F.col("line").alias("b"), F.col("body").alias("y")), "b")
+        return both.select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long")
+
+    return verified
+
+
 def close_lines(texts: DataFrame) -> DataFrame:
-    """Groups of different lines of ``texts`` (text) within EDITS edits: id (a line's hash) and component."""
+    """Groups of different lines of ``texts`` (text) that are close: id (a line's hash) and component.
+
+    Lines within EDITS edits always meet in a bucket. Of lines that differ by more, those with one changed passage practically
+    always do; with all edits they may have, spread evenly so that they break the most pieces, 93 % of pairs do.
+    """
     lines = map_texts(texts, "line long, body binary", _bodies).repartition("line").dropDuplicates(["line"])
-    lines = stored(lines, "lines")
-    bodies = lines.select(F.col("body").alias("text"))
-    index = map_texts(bodies, "key long, a long", _index)
-    probes = map_texts(bodies, "key long, b long", _probes)
-    met = index.join(probes, "key").where("a <> b")
-    pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    bodies = stored(lines.join(needed, "line", "left_semi"), "paired-lines")
-    both = pairs.join(bodies.select(F.col("line").alias("a"), F.col("body").alias("x")), "a")
-    both = both.join(bodies.select(F.col("line").alias("b"), F.col("body").alias("y")), "b")
-    return components(both.select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long"))
+    lines = stored(lines.withColumn("size", F.length("body")), "lines")
+    members = map_texts(lines.select(F.col("line").alias("mark"), F.col("body").alias("text")), "buckets array<long>", _buckets)
+    members = members.select("mark", F.explode("buckets").alias("bucket"))
+    bucket = Window.partitionBy("bucket")
+    members = members.select("bucket", "mark", F.min("mark").over(bucket).alias("lead"), F.max("mark").over(bucket).alias("last"))
+    shared = stored(members.where("lead <> last").drop("last"), "shared-lines")
+    needed = shared.select(F.col("mark").alias("line")).distinct()
+    return linked(shared, _verifier(stored(lines.join(needed, "line", "left_semi"), "paired-lines")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) without lines that come within two edits of an earlier line.
+    """``docs`` (doc_id, text, ...) without lines that come within a few edits of an earlier line.
 
-    Lines of fewer than 20 characters and five words go only if they are equal to an earlier one; blank lines stay. Near-equal lines form groups, links being transitive; the first line of a group
-    stays, by doc_id and then by place. Lines are found by cutting them into three segments, one of which
-    two edits must leave whole, and looking up substrings of other lines among these. Every document
+    Two edits are allowed, and in longer lines one for every 20 bytes. Lines of fewer than 20 characters and five words
+    go only if they are equal to an earlier one; blank lines stay. Near-equal lines form groups, links being transitive;
+    the first line of a group stays, by doc_id and then by place. Every document
     stays, even if no line is left. Adds n_lines and n_removed (lines with a word, and how many of them went);
     columns are kept, and a column n_chars follows the new text. Null texts stay null; repeated rows count as one document.
     """

@@ -66,14 +66,30 @@ def signatures(row: np.ndarray, element: np.ndarray, weight: np.ndarray, texts:
     return winner.reshape(texts, size)
 
 
+def band_keys(found: np.ndarray, bands: int) -> np.ndarray:
+    """A key for each of ``bands`` equal parts of every signature."""
+    found = found.reshape(len(found), bands, found.shape[1] // bands)
+    keys = np.broadcast_to(mix(np.arange(1, bands + 1, dtype=np.uint64)), found.shape[:2])
+    for k in range(found.shape[2]):
+        keys = mix(keys + found[:, :, k])
+    return keys
+
+
+def key_lists(keys: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
+    """For each of ``texts`` texts the list of its different keys."""
+    order = np.lexsort([keys, text])
+    keys, text = keys[order], text[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
+    ends = np.concatenate([[0], np.cumsum(np.bincount(text[new], minlength=texts))]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, keys[new])
+
+
 def _bands(texts: Texts) -> dict[str, object]:
     """The bucket of every text in each band; none for a text without words."""
     row, element, count = shingles(texts)
     n = len(texts.starts)
-    found = signatures(row, element, 1 + np.log(count), n, BANDS * ROWS).reshape(n, BANDS, ROWS)
-    keys = np.broadcast_to(mix(np.arange(1, BANDS + 1, dtype=np.uint64)), (n, BANDS))
-    for k in range(ROWS):
-        keys = mix(keys + found[:, :, k])
+    keys = band_keys(signatures(row, element, 1 + np.log(count), n, BANDS * ROWS), BANDS)
     some = np.bincount(row, minlength=n) > 0
     ends = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
     return {"bands": pa.ListArray.from_arrays(ends, keys[some].ravel().view(np.int64))}
@@ -98,12 +114,28 @@ def _verifier(sets: DataFrame, similarity: float) -> Callable[[DataFrame], DataF
     return verified
 
 
+def linked(shared: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Groups (id, component) of marks that share a bucket and pass ``verified``, which filters pairs (a, b).
+
+    ``shared`` has bucket, mark and lead (the smallest mark of the bucket). Each mark is first held against the lead of its bucket; only where a bucket still spans several groups are its
+    members of different groups compared with each other, so large groups cost little and no link is left out.
+    """
+    stars = stored(verified(shared.where("mark <> lead").select(F.col("mark").alias("a"), F.col("lead").alias("b")).distinct()), "stars")
+    groups = components(stars)
+    placed = shared.join(groups, F.col("mark") == F.col("id"), "left")
+    placed = placed.select("bucket", "mark", F.coalesce("component", "mark").alias("component"))
+    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    open_rows = stored(placed.join(open_buckets.select("bucket"), "bucket"), "open")
+    one = open_rows.select("bucket", F.col("mark").alias("a"), F.col("component").alias("x"))
+    two = open_rows.select("bucket", F.col("mark").alias("b"), F.col("component").alias("y"))
+    rest = one.join(two, "bucket").where("x < y").select("a", "b").distinct()
+    return components(stars.union(verified(rest)))
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) whose five-word shingle sets are at least ``similarity`` alike.
 
-    Equal texts are one class from the start. Classes that share a band of their signatures are candidates. Each is first held
-    against the smallest class of its bucket; only where a bucket still spans several groups are its members of
-    different groups compared with each other, so large groups of copies cost little and no link is left out.
+    Equal texts are one class from the start. Classes that share a band of their signatures are candidates.
     Links are transitive. Returns doc_id, mark (a hash of the text), component (the group, told apart even where ids are
     null or repeated), group_id (smallest doc_id of the group) and kept (true for that document). A text without words is linked only with equal texts; null counts as empty.
     """
@@ -117,17 +149,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     needed = shared.select(F.col("mark").alias("of_mark")).distinct()
     texts = docs.join(needed, F.col("mark") == F.col("of_mark"), "left_semi").select("mark", "text")
     sets = stored(map_texts(texts, "shingles array<long>", _sets).dropDuplicates(["mark"]), "shingles")
-    verified = _verifier(sets, similarity)
-    stars = stored(verified(shared.where("mark <> lead").select(F.col("mark").alias("a"), F.col("lead").alias("b")).distinct()), "stars")
-    groups = components(stars)
-    placed = shared.join(groups, F.col("mark") == F.col("id"), "left")
-    placed = placed.select("bucket", "mark", F.coalesce("component", "mark").alias("component"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_rows = stored(placed.join(open_buckets.select("bucket"), "bucket"), "open")
-    one = open_rows.select("bucket", F.col("mark").alias("a"), F.col("component").alias("x"))
-    two = open_rows.select("bucket", F.col("mark").alias("b"), F.col("component").alias("y"))
-    rest = one.join(two, "bucket").where("x < y").select("a", "b").distinct()
-    groups = components(stars.union(verified(rest)))
+    groups = linked(shared, _verifier(sets, similarity))
     named = signed.select("doc_id", "mark").join(groups, F.col("mark") == F.col("id"), "left")
     named = stored(named.select("doc_id", "mark", F.coalesce("component", "mark").alias("component")), "groups")
     first = named.groupBy(F.col("component").alias("of_group")).agg(F.min("doc_id").alias("group_id"))

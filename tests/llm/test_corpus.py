@@ -55,6 +55,8 @@ def test_banded_edits_equal_the_full_table():
     for _ in range(2000):
         a, b = (bytes(rng.choices(b"ab", k=rng.randrange(8))) for _ in range(2))
         assert linedup.edits_within(a, b, 2) == (edits(a, b) <= 2)
+        most = rng.randrange(1, 8)
+        assert linedup.edits_within(a, b, most) == (edits(a, b) <= most)
 
 
 def test_repeated_passages_go_from_their_second_place_on(docs):
@@ -124,6 +126,16 @@ def test_lines_within_two_edits_of_an_earlier_one_go(spark):
     assert got == {1: (f"{line}\nshort", 0), 2: ("", 3), 3: (None, 0)}
 
 
+def test_longer_lines_may_differ_by_more_edits(spark):
+    words = [_text(i, 30 + i).split() for i in range(60)]
+    changed = [" ".join(["zzzzz" if k == 9 else x for k, x in enumerate(w)]) for w in words]
+    other = [" ".join(["zzzzz" if k % 4 == 1 else x for k, x in enumerate(w)]) for w in words]
+    texts = ["\n".join(map(" ".join, words)), "\n".join(changed), "\n".join(other)]
+    rows = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.n_removed for r in linedup.drop_repeated_lines(rows).collect()}
+    assert got == {0: 0, 1: 60, 2: 0}
+
+
 def test_short_lines_go_only_if_equal(spark):
     chinese = "这是一个没有空格的长句子它会在别的文件里再次出现"
     texts = [f"Rights reserved.\n\nPart 1\n{chinese}", f"Part 2\n\n \nRights reserved.\nab{chinese}"]
