@@ -86,13 +86,20 @@ def key_lists(keys: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
 
 
 def _bands(texts: Texts) -> dict[str, object]:
-    """The bucket of every text in each band; none for a text without words."""
+    """The buckets of every text; none for a text without words.
+
+    Bands with all weights 1 find texts by the similarity of their shingle sets, however often one of them repeats a
+    passage. Texts with repeated shingles also have weighted bands; for all others these would be the same.
+    """
     row, element, count = shingles(texts)
-    n = len(texts.starts)
-    keys = band_keys(signatures(row, element, 1 + np.log(count), n, BANDS * ROWS), BANDS)
-    some = np.bincount(row, minlength=n) > 0
-    ends = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
-    return {"bands": pa.ListArray.from_arrays(ends, keys[some].ravel().view(np.int64))}
+    some, skewed = np.unique(row), np.unique(row[count > 1])
+    keys, text = [], []
+    for chosen, weight in ((some, np.ones(len(row))), (skewed, 1 + np.log(count))):
+        own = np.isin(row, chosen)
+        found = signatures(np.searchsorted(chosen, row[own]), element[own], weight[own], len(chosen), BANDS * ROWS)
+        keys.append(band_keys(found, BANDS).ravel().view(np.int64))
+        text.append(np.repeat(chosen, BANDS))
+    return {"bands": key_lists(np.concatenate(keys), np.concatenate(text), len(texts.starts))}
 
 
 def _sets(texts: Texts) -> dict[str, object]:
@@ -117,8 +124,9 @@ def _verifier(sets: DataFrame, similarity: float) -> Callable[[DataFrame], DataF
 def linked(shared: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Groups (id, component) of marks that share a bucket and pass ``verified``, which filters pairs (a, b).
 
-    ``shared`` has bucket, mark and lead (the smallest mark of the bucket). Each mark is first held against the lead of its bucket; only where a bucket still spans several groups are its
-    members of different groups compared with each other, so large groups cost little and no link is left out.
+    ``shared`` has bucket, mark and lead (the smallest mark of the bucket). Each mark is first held against the lead of
+    its bucket; only where a bucket still spans several groups are its members of different groups compared with each
+    other, so large groups cost little and no link is left out.
     """
     stars = stored(verified(shared.where("mark <> lead").select(F.col("mark").alias("a"), F.col("lead").alias("b")).distinct()), "stars")
     groups = components(stars)

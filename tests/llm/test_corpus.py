@@ -154,6 +154,14 @@ def test_near_copies_share_a_group(docs):
     assert minhash.near_copies(_empty(docs)).count() == 0
 
 
+def test_near_copies_with_a_block_repeated_in_one(spark):
+    texts = [_text(i, 104) for i in range(12)]
+    longer = [f"{t} " + " ".join([_text(100 + i, 11)] * 1000) for i, t in enumerate(texts)]
+    rows = [(i, t, None, None, None, None) for i, t in enumerate(texts + longer)]
+    got = {r.doc_id: r.group_id for r in minhash.near_copies(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: i % 12 for i in range(24)}
+
+
 def test_texts_under_null_or_repeated_ids_all_stay(spark):
     texts = [_text(i, 40) for i in range(6)]
     rows = [(i, t, None, None, None, None) for i, t in zip([None, None, None, 5, 5, 6], texts)]
