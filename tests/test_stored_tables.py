@@ -85,6 +85,7 @@ def test_hot_item_reaches_many_parts_and_loses_no_line(spark):
     ("key sk-" + "b" * 24, f"key {MASK}"),
     ("ghp_" + "c" * 22 + " AIza" + "d" * 22 + " xoxb-" + "e" * 12, f"{MASK} {MASK} {MASK}"),
     ("postgres://ana:hunter@db/x", f"postgres://ana:{MASK}@db/x"),
+    ("postgres://" + "u" * 300 + ":hunter@db/x", "postgres://" + "u" * 300 + f":{MASK}@db/x"),  # made up for the test
     ("http://host:8080/a?b=c", "http://host:8080/a?b=c"),
     ('DB_PASSWORD="abc", next', f'DB_PASSWORD="{MASK}", next'),
     ("api-key : zzz and Private_Key=yyy", f"api-key : {MASK} and Private_Key={MASK}"),
