@@ -52,7 +52,7 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without lines that repeat an earlier line but for two edits."""
+    """Every document's text without lines that repeat an earlier line but for a few edits."""
     return linedup.drop_repeated_lines(_documents(spark, folder).select("doc_id", "text"))
 
 
