@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm import language, linedup, minhash, mixing, packing, quality, repeats, sharding, toxicity, vectors
+from shelfwise.llm import centroids, decontamination, language, linedup, minhash, mixing, packing, phrases, quality, repeats, sharding, toxicity, vectors
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +59,18 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated passages leaves of every document."""
     return repeats.repeat_summary(_documents(spark, folder))
+
+
+def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document shares with the items of the benchmark table."""
+    return decontamination.leak_summary(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster around one of eight centroids."""
+    return centroids.cluster_summary(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language of the documents."""
+    return phrases.find_phrases(_documents(spark, folder))
