@@ -19,11 +19,11 @@ from shelfwise.functions.dates import as_date
 from shelfwise.functions import formats
 from shelfwise.functions.redact import redact
 from shelfwise.functions.text import code
-from shelfwise.operators import documents, monitor, quality, stock
+from shelfwise.operators import arrivals, documents, monitor, quality, service_record, stock
 from shelfwise.operators import ledger as ledger_ops
 from shelfwise.operators import items as items_ops
 from shelfwise.operators import movements as moves_ops
-from shelfwise.plans import audits, loads, margin, rotation, sales
+from shelfwise.plans import audits, loads, margin, nightly, rotation, sales
 from shelfwise.plans import rotation_variants as variants
 from shelfwise.sources import clean
 from shelfwise.session import work_path
@@ -101,7 +101,7 @@ def movement_dates(spark: SparkSession, source_dir: str, cutoff="2026-02-15") ->
 
 def movement_cogs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost of goods sold per key and day from sale-issue movements."""
-    return moves_ops.movement_cogs(clean.stock_moves(Tables(spark, source_dir).stock_moves))
+    return moves_ops.movement_cogs(clean.stock_moves(Tables(spark, source_dir).stock_moves, types=(moves_ops.SALE_ISSUE,)))
 
 
 def last_receipt_cost(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,6 +264,11 @@ def rotation_movements(spark: SparkSession, source_dir: str, start="2026-02-22",
     return variants.rotation_movements(_src(spark, source_dir), t.stock_moves, start, end, category)
 
 
+def rotation_parallel_check(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08", category="4") -> DataFrame:
+    """Rows and costs that differ between the rotations from snapshots and from movements, per company, day and store."""
+    return variants.rotation_parallel_check(_src(spark, source_dir), Tables(spark, source_dir).stock_moves, start, end, category)
+
+
 def rotation_full(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
     """Rotation per variant with both sides kept and stock-out and idle flags."""
     t = Tables(spark, source_dir)
@@ -279,7 +284,7 @@ def rotation_sales_led(spark: SparkSession, source_dir: str, start="2026-02-22",
 def rotation_store(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
     """Per store and item rotation against the previous day's snapshot month, with carried last sale."""
     t = Tables(spark, source_dir)
-    return variants.rotation_store(t.pos_lines, t.stock_snapshots, t.store_master, start, end)
+    return variants.rotation_store(t.pos_lines, t.stock_snapshots, t.store_master, t.item_master, start, end)
 
 
 def rotation_dashboard(spark: SparkSession, source_dir: str, start="2026-02-01", end="2026-02-28",
@@ -466,10 +471,10 @@ def _jobs(t: Tables, strict: bool = False) -> DataFrame:
     return monitor.valid_jobs(t.job_rules)
 
 
-def job_freshness(spark: SparkSession, source_dir: str, now="2026-04-01T06:00:00Z") -> DataFrame:
+def job_freshness(spark: SparkSession, source_dir: str, now="2026-04-01T06:00:00Z", strict=False) -> DataFrame:
     """Minutes since each valid job's dataset was last loaded, and its severity."""
     t = Tables(spark, source_dir)
-    return monitor.job_freshness(_jobs(t), t.load_ledger, now)
+    return monitor.job_freshness(_jobs(t, strict), t.load_ledger, now)
 
 
 def parse_unit_states(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -477,46 +482,46 @@ def parse_unit_states(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitor.parse_unit_states(Tables(spark, source_dir).unit_dumps)
 
 
-def job_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def job_status(spark: SparkSession, source_dir: str, strict=False) -> DataFrame:
     """Status of each monitored job from the latest dump of its server."""
     t = Tables(spark, source_dir)
-    s = monitor.job_status(_jobs(t), t.unit_dumps)
+    s = monitor.job_status(_jobs(t, strict), t.unit_dumps)
     return s.select("job_id", "company", "server", "observed_at", "delay_minutes", "severity")
 
 
-def open_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+def open_incidents(spark: SparkSession, source_dir: str, strict=False) -> DataFrame:
     """Jobs at WARNING or worse, plus servers that gave no dump."""
     t = Tables(spark, source_dir)
-    jobs = _jobs(t)
+    jobs = _jobs(t, strict)
     return monitor.open_incidents(monitor.job_status(jobs, t.unit_dumps), jobs, t.unit_dumps)
 
 
-def incident_changes(spark: SparkSession, source_dir: str, previous_before="2026-03-31T00:00:00Z") -> DataFrame:
+def incident_changes(spark: SparkSession, source_dir: str, previous_before="2026-03-31T00:00:00Z", strict=False) -> DataFrame:
     """Incident changes between the check before a moment and the check on all dumps."""
     t = Tables(spark, source_dir)
-    jobs = _jobs(t)
+    jobs = _jobs(t, strict)
     cut = monitor._ts(previous_before)
     prev = monitor.job_status(jobs, t.unit_dumps.where(F.col("observed_at") < F.lit(cut)))
     return monitor.incident_changes(prev, monitor.job_status(jobs, t.unit_dumps))
 
 
-def status_digest(spark: SparkSession, source_dir: str) -> DataFrame:
+def status_digest(spark: SparkSession, source_dir: str, strict=False) -> DataFrame:
     """Daily digest per company of the monitored jobs."""
     t = Tables(spark, source_dir)
-    jobs = _jobs(t)
+    jobs = _jobs(t, strict)
     return monitor.status_digest(monitor.job_status(jobs, t.unit_dumps), jobs.where(F.col("company").isNotNull()))
 
 
-def escalate_persistent(spark: SparkSession, source_dir: str, checks=6) -> DataFrame:
+def escalate_persistent(spark: SparkSession, source_dir: str, checks=6, strict=False) -> DataFrame:
     """Every job check with its WARNING streak and the escalated severity."""
     t = Tables(spark, source_dir)
-    return monitor.escalate_persistent(monitor.evaluate_dumps(_jobs(t), t.unit_dumps), checks)
+    return monitor.escalate_persistent(monitor.evaluate_dumps(_jobs(t, strict), monitor.first_dumps(t.unit_dumps)), checks)
 
 
 def expected_day(spark: SparkSession, source_dir: str, now="2026-03-31T10:00:00Z", utc_offset_hours=-5,
-                 day_offset=1) -> DataFrame:
+                 day_offset=1, strict=False) -> DataFrame:
     """The data day each job should have loaded by now."""
-    return monitor.expected_day(_jobs(Tables(spark, source_dir)), now, utc_offset_hours, day_offset)
+    return monitor.expected_day(_jobs(Tables(spark, source_dir), strict), now, utc_offset_hours, day_offset)
 
 
 def destination_verdict(spark: SparkSession, source_dir: str, day="2026-01-28") -> DataFrame:
@@ -524,6 +529,20 @@ def destination_verdict(spark: SparkSession, source_dir: str, day="2026-01-28")
     return monitor.destination_verdict(Tables(spark, source_dir).rotation_facts, day)
 
 
+def destination_status(spark: SparkSession, source_dir: str, now="2026-01-29T13:00:00Z", strict=False) -> DataFrame:
+    """Whether the data of each monitored job arrived in its table, by the job's calendar."""
+    t = Tables(spark, source_dir)
+    return arrivals.destination_status(t.read("destination_checks"), _jobs(t, strict), t.unit_dumps, t.pos_lines,
+                                       t.rotation_facts, monitor._ts(now))
+
+
+def job_sla_monthly(spark: SparkSession, source_dir: str, until="2026-04-01T00:00:00Z", strict=False) -> DataFrame:
+    """Monthly service record of each monitored job: time healthy, in warning and critical, incidents, longest outage."""
+    t, until = Tables(spark, source_dir), monitor._ts(until)
+    dumps = monitor.first_dumps(t.unit_dumps.where(F.col("observed_at") < F.lit(until)))
+    return service_record.monthly_record(monitor.evaluate_dumps(_jobs(t, strict), dumps), until)
+
+
 # --- loads that create their own output tables ----------------------------------------------
 
 def _out(spark: SparkSession, name: str, target: str | None) -> str:
@@ -560,6 +579,43 @@ def margin_fact_load(spark: SparkSession, source_dir: str, mode="weekly", as_of=
         "line_id", "company", "day", "revenue", "cost")
 
 
+def nightly_fact_loads(spark: SparkSession, source_dir: str, as_of="2026-03-09", target: str | None = None) -> DataFrame:
+    """Run the sales and margin loads of a night; returns the verdict per company and table.
+
+    ``target`` is the folder of the sales and margin tables, their rollups, the load ledger and the ``verdicts`` table,
+    which keeps every night's verdicts, also of loads that failed.
+    """
+    t = Tables(spark, source_dir)
+    root = _out(spark, "nightly", target)
+    ledger = f"{root}/ledger"
+    todo = [
+        nightly.Load("sales", f"{root}/sales", loads.SALES_SCHEMA, "gross", "daily", lambda: loads.sales_fact_load(
+            spark, t.pos_lines, t.item_master, t.store_master, f"{root}/sales", ledger, f"{root}/rollups", "daily", as_of)),
+        nightly.Load("margin", f"{root}/margin", loads.MARGIN_SCHEMA, "revenue", "weekly", lambda: loads.margin_fact_load(
+            spark, t.pos_lines, t.item_master, t.product_lines, t.kit_parts, f"{root}/margin", ledger, "weekly", as_of)),
+    ]
+    rows = nightly.run_loads(spark, todo, t.pos_lines, t.store_master, ledger, f"{root}/verdicts", as_of)
+    return rows.select("company", "table_name", "rows", "last_day", "status", "reasons")
+
+
+def reload_sales_line(spark: SparkSession, source_dir: str, target: str, start="2026-02-22", end="2026-03-08", category="4",
+                      line1="10") -> DataFrame:
+    """Reload one category and line of the sales table in ``target`` over a range; every other row stays. Returns the table."""
+    t = Tables(spark, source_dir)
+    rows = sales.sales_by_line(t.pos_lines, t.item_master, t.store_master, start, end, category, line1)
+    loads.reload_lines(spark, target, rows, loads.SALES_SCHEMA, sales.GROUP)
+    return writers.read_table(spark, target, loads.SALES_SCHEMA)
+
+
+def reload_margin_line(spark: SparkSession, source_dir: str, target: str, start="2026-02-22", end="2026-03-08", category="4",
+                       line1="10") -> DataFrame:
+    """The same for the margin table, whose rows are POS lines."""
+    t = Tables(spark, source_dir)
+    rows = margin.margin_lines(t.pos_lines, t.item_master, t.product_lines, t.kit_parts, start, end, category=category, line1=line1)
+    loads.reload_lines(spark, target, rows, loads.MARGIN_SCHEMA, ["company", "day", "line_id"])
+    return writers.read_table(spark, target, loads.MARGIN_SCHEMA)
+
+
 def refresh_rollup(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08",
                    target: str | None = None) -> DataFrame:
     """Sales fact for a range, then its daily and monthly store rollups refreshed in dependency order."""

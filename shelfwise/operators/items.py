@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.costs import MONEY, QTY
+
 ITEM_ATTRS = ("name", "category", "criterion", "line1", "line2", "line3", "stock_unit", "purchase_unit",
               "avg_cost", "last_cost")
 
@@ -79,8 +81,10 @@ def kit_cost(kits: DataFrame, items: DataFrame) -> DataFrame:
     """
     comp_cost = items.groupBy("item").agg(F.min("last_cost").alias("_cost"))
     joined = kits.join(comp_cost, kits["component"] == comp_cost["item"], "left")
-    # Narrow factors: a product of wider ones would lose decimals to fit 38 digits.
-    term = (F.coalesce(F.col("_cost"), F.lit(0)).cast("decimal(16,4)")
-            * F.coalesce(F.col("qty"), F.lit(0)).cast("decimal(11,4)")
-            * F.coalesce(F.col("factor"), F.lit(1)).cast("decimal(9,4)"))
-    return joined.groupBy("parent").agg(F.sum(term).cast("decimal(38,8)").alias("cost"))
+    # A product of three wide decimals would lose places to fit 38 digits, so whole and fractional factors are summed apart.
+    value = (F.coalesce(F.col("_cost"), F.lit(0)).cast(MONEY) * F.coalesce(F.col("qty"), F.lit(0)).cast(QTY)).cast("decimal(26,8)")
+    factor = F.coalesce(F.col("factor"), F.lit(1)).cast(QTY)
+    whole = F.when(factor < 0, F.ceil(factor)).otherwise(F.floor(factor))
+    sums = joined.groupBy("parent").agg(F.sum(value * whole.cast("decimal(11,0)")).cast("decimal(36,8)").alias("_whole"),
+                                        F.sum(value * (factor - whole).cast("decimal(5,4)")).cast("decimal(36,8)").alias("_part"))
+    return sums.select("parent", (F.col("_whole") + F.col("_part")).cast("decimal(38,8)").alias("cost"))

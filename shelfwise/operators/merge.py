@@ -88,9 +88,10 @@ def upsert_sales_only(stored: DataFrame, incoming: DataFrame, key=FACT_KEY, pres
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key) -> DataFrame:
-    """Insert new keys and overwrite matched ones, NULLs included; never delete."""
-    return stored.join(incoming.select(*key), list(key), "left_anti").unionByName(
-        incoming.select(*stored.columns))
+    """Insert new keys and overwrite matched ones, NULLs included; never delete. NULLs in a key match each other."""
+    keys = incoming.select(*[F.col(k).alias(f"_{k}") for k in key])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+    return stored.join(keys, same, "left_anti").unionByName(incoming.select(*stored.columns))
 
 
 def lock_rows(fact: DataFrame, in_scope) -> DataFrame:

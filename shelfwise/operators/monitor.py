@@ -213,6 +213,12 @@ def evaluate_dumps(jobs: DataFrame, dumps: DataFrame) -> DataFrame:
     )
 
 
+def first_dumps(dumps: DataFrame) -> DataFrame:
+    """One dump of each server and time, the one with the lowest id: later ones of that time are not newer checks."""
+    best = dumps.groupBy("server", "observed_at").agg(F.min("dump_id").alias("dump_id"))
+    return dumps.join(best.select("server", "dump_id"), ["server", "dump_id"], "left_semi")
+
+
 def latest_dumps(dumps: DataFrame) -> DataFrame:
     """The latest dump of each server (ties by higher dump id)."""
     best = dumps.groupBy("server").agg(F.max(F.struct("observed_at", "dump_id")).alias("_l"))

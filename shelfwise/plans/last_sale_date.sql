@@ -5,7 +5,7 @@ WITH sold AS (
            CAST(strptime(day, '%Y%m%d') AS DATE) AS day
     FROM pos_lines
     WHERE regexp_matches(day, '^[12][0-9]{7}$') AND try_strptime(day, '%Y%m%d') IS NOT NULL
-      AND day BETWEEN '20260101' AND '20260131' AND trim(warehouse, ' ') LIKE '%01' AND qty <> 0
+      AND day BETWEEN '20260101' AND '20260131' AND trim(warehouse, ' ') LIKE '%01' AND (accum_doc IS NULL OR trim(accum_doc, ' ') NOT LIKE 'Z%')
 ),
 keys AS (SELECT DISTINCT company, store, item FROM sold),
 days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-01-10', DATE '2026-02-01', INTERVAL 1 DAY) t(d)),

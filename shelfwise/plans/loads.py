@@ -21,8 +21,8 @@ from shelfwise.functions.dates import as_date, date_lit
 from shelfwise.operators import ledger as ledger_ops
 from shelfwise.operators import merge, quality
 from shelfwise.plans import margin, sales
-from shelfwise.plans.rotation import RotationSources, rotation_daily
-from shelfwise.plans.rotation_variants import rotation_store
+from shelfwise.plans.rotation import RotationSources, relabelled, rotation_daily
+from shelfwise.plans.rotation_variants import rotation_movements, rotation_store
 from shelfwise.sources import writers
 
 Q = DecimalType(18, 4)
@@ -153,6 +153,63 @@ def backfill_rotation(spark: SparkSession, src: RotationSources, fact_path: str,
     writers.replace_partitions(spark, fact_path, merged, FACT_SCHEMA, PARTITIONS)
 
 
+# The stored fact with the receipt day that stock movements tell; older partitions lack the column and read it as NULL.
+MOVEMENT_FACT_SCHEMA = StructType([*FACT_SCHEMA.fields, StructField("last_receipt_move", DateType())])
+
+
+def movement_rotation_load(spark: SparkSession, src: RotationSources, moves_raw: DataFrame, fact_path: str,
+                           ledger_path: str, as_of, days: int = 14) -> DataFrame:
+    """Bring the last ``days`` days of the stored fact up to date from stock movements, then lock yesterday's stock.
+
+    Sales, costs and movement dates always follow the new rows, stock only where it was not locked; a name that the
+    new rows lack stays. Returns the newly locked and total rows of yesterday per company.
+    """
+    started = dt.datetime.now(dt.timezone.utc)
+    y = as_date(as_of) - dt.timedelta(days=1)
+    lo = y - dt.timedelta(days=days - 1)
+    incoming = rotation_movements(src, moves_raw, lo, y, labels=True).withColumn("last_sale_pos", F.col("last_sale_move"))
+    incoming = writers.conform(incoming, MOVEMENT_FACT_SCHEMA).checkpoint(eager=True)
+    merge.check_keys(incoming, merge.FACT_KEY)
+    stored = writers.read_days(spark, fact_path, MOVEMENT_FACT_SCHEMA, lo, y)
+    merged = merge.upsert_protected(stored, incoming).checkpoint(eager=True)
+    yesterday = F.col("day") == date_lit(y)
+    locked = merge.lock_rows(merged, yesterday)
+    writers.replace_partitions(spark, fact_path, locked, MOVEMENT_FACT_SCHEMA, PARTITIONS, staged=True)
+    record_runs(spark, ledger_path, _day_counts(locked), "rotation", started)
+    return merge.lock_counts(merged, yesterday)
+
+
+def reload_lines(spark: SparkSession, path: str, incoming: DataFrame, schema: StructType, key) -> None:
+    """Merge reloaded rows into a sales or margin table: same keys are replaced, new ones added, nothing is deleted.
+
+    Only company-days with incoming rows are read and rewritten. NULLs in a key match each other.
+    """
+    incoming = writers.conform(incoming, schema).checkpoint(eager=True)
+    touched = incoming.select(*PARTITIONS).distinct()
+    lo, hi = incoming.agg(F.min("day"), F.max("day")).first()
+    if lo is None:
+        return
+    stored = writers.read_days(spark, path, schema, lo, hi).join(touched, PARTITIONS, "left_semi")
+    writers.replace_partitions(spark, path, merge.upsert(stored, incoming, key), schema, PARTITIONS)
+
+
+def relabel_rotation(spark: SparkSession, path: str, store_master: DataFrame, item_master: DataFrame,
+                     categories: DataFrame, product_lines: DataFrame) -> int:
+    """Bring names and labels of the whole stored fact up to date with the master tables; returns the rows changed.
+
+    A label that the master tables lack stays as stored. Only company-days with a changed row are written, so a
+    second run writes nothing.
+    """
+    stored = writers.read_table(spark, path, FACT_SCHEMA)
+    labelled = relabelled(stored, store_master, item_master, categories, product_lines)
+    changed = labelled.where("_changed").groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    total = changed.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first().rows
+    if total:
+        rows = labelled.join(changed.select(*PARTITIONS), PARTITIONS, "left_semi")
+        writers.replace_partitions(spark, path, rows, FACT_SCHEMA, PARTITIONS)
+    return total
+
+
 def replace_by_date(spark: SparkSession, src: RotationSources, fact_path: str, start, end) -> None:
     """Replace every company-day present in the incoming fact; other company-days stay untouched."""
     writers.replace_partitions(spark, fact_path, _incoming_fact(src, start, end), FACT_SCHEMA, PARTITIONS,
@@ -170,14 +227,14 @@ def lock_snapshot(spark: SparkSession, fact_path: str, day) -> DataFrame:
 
 
 def reprocess_day(spark: SparkSession, pos_raw: DataFrame, snap_raw: DataFrame, store_master: DataFrame,
-                  store_path: str, day, as_of, force: bool = False) -> DataFrame:
+                  item_master: DataFrame, store_path: str, day, as_of, force: bool = False) -> DataFrame:
     """Rebuild one day of the store-level rotation table; emptied company-days are removed.
 
     Returns the rebuilt rows of the day.
     """
     d = as_date(day)
     refresh = force or d == as_date(as_of) - dt.timedelta(days=1)
-    source = rotation_store(pos_raw, snap_raw, store_master, d, d).select(*STORE_FACT_SCHEMA.fieldNames())
+    source = rotation_store(pos_raw, snap_raw, store_master, item_master, d, d).select(*STORE_FACT_SCHEMA.fieldNames())
     stored = writers.read_days(spark, store_path, STORE_FACT_SCHEMA, d, d).checkpoint(eager=True)
     first_load = source.select("company", "day").distinct().join(
         stored.select("company", "day").distinct(), ["company", "day"], "left_anti")
@@ -200,11 +257,10 @@ def sales_fact_load(spark: SparkSession, pos_raw: DataFrame, item_master: DataFr
     writers.ensure_table(spark, sales_path, SALES_SCHEMA, PARTITIONS)
     fact = sales.sales_by_line(pos_raw, item_master, store_master, lo, hi)
     writers.replace_partitions(spark, sales_path, fact, SALES_SCHEMA, PARTITIONS)
-    stored = writers.read_table(spark, sales_path, SALES_SCHEMA)
+    stored = writers.read_days(spark, sales_path, SALES_SCHEMA, lo, hi)
     refresh_store_rollup(spark, stored, rollup_path, lo, hi)
-    loaded = _day_counts(stored.where(F.col("day").between(date_lit(lo), date_lit(hi))))
-    record_runs(spark, ledger_path, loaded, "sales", started)
-    return post_load_health(stored, loaded, lo, hi, "net")
+    record_runs(spark, ledger_path, _day_counts(stored), "sales", started)
+    return post_load_health(stored, lo, hi, "net", _companies(spark, sales_path, SALES_SCHEMA))
 
 
 def margin_fact_load(spark: SparkSession, pos_raw: DataFrame, item_master: DataFrame, product_lines: DataFrame,
@@ -216,24 +272,28 @@ def margin_fact_load(spark: SparkSession, pos_raw: DataFrame, item_master: DataF
     writers.ensure_table(spark, margin_path, MARGIN_SCHEMA, PARTITIONS)
     lines = margin.margin_lines(pos_raw, item_master, product_lines, kit_parts, lo, hi)
     writers.replace_partitions(spark, margin_path, lines, MARGIN_SCHEMA, PARTITIONS)
-    stored = writers.read_table(spark, margin_path, MARGIN_SCHEMA)
-    loaded = _day_counts(stored.where(F.col("day").between(date_lit(lo), date_lit(hi))))
-    record_runs(spark, ledger_path, loaded, "margin", started)
-    return post_load_health(stored, loaded, lo, hi, "revenue")
+    stored = writers.read_days(spark, margin_path, MARGIN_SCHEMA, lo, hi)
+    record_runs(spark, ledger_path, _day_counts(stored), "margin", started)
+    return post_load_health(stored, lo, hi, "revenue", _companies(spark, margin_path, MARGIN_SCHEMA))
+
+
+def _companies(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Companies of a stored table, from its folder names: no column is read from the files."""
+    return writers.read_table(spark, path, schema).select("company").distinct()
 
 
-def post_load_health(stored: DataFrame, loaded: DataFrame, lo, hi, measure: str, ok: bool = True) -> DataFrame:
-    """Health verdict per company after a load: stale range, zero-measure days, days of the window left empty."""
-    stale = quality.range_stats(stored, lo, hi, by=["company"]).where("stale")
+def post_load_health(stored: DataFrame, lo, hi, measure: str, companies: DataFrame) -> DataFrame:
+    """Health verdict per company after a load: stale range, zero-measure days, days of the window left empty.
+
+    ``stored`` holds the loaded days only; a company without a row in them is stale.
+    """
+    fresh = quality.range_stats(stored, lo, hi, by=["company"]).where("not stale")
+    stale = companies.join(fresh, "company", "left_anti")
     zero = quality.zero_measure(stored, lo, hi, measure, by=["company"]).where("zero")
-    companies = stored.select("company").distinct()
     empty = (companies.select("company", F.explode(F.sequence(date_lit(lo), date_lit(hi),
                                                                F.expr("INTERVAL 1 DAY"))).alias("day"))
-             .join(loaded, ["company", "day"], "left_anti"))
-    flags = {"stale": stale, "zero_measure": zero, "empty_day": empty}
-    if not ok:
-        flags["failed"] = companies
-    return quality.load_health(companies, flags)
+             .join(stored, ["company", "day"], "left_anti"))
+    return quality.load_health(companies, {"stale": stale, "zero_measure": zero, "empty_day": empty})
 
 
 VERDICT_SCHEMA = "company string, status string, reasons array<string>"
@@ -241,7 +301,7 @@ VERDICT_SCHEMA = "company string, status string, reasons array<string>"
 
 def keep_verdict(stored: DataFrame, target: str, start, end, measure: str) -> None:
     """Check the loaded range and write the verdict per company to ``target``, where it replaces the last one."""
-    health = post_load_health(stored, _day_counts(stored), as_date(start), as_date(end), measure)
+    health = post_load_health(stored, as_date(start), as_date(end), measure, stored.select("company").distinct())
     health.write.mode("overwrite").parquet(f"{target}/verdict")
 
 

@@ -2,8 +2,8 @@
 
 One row per counted POS line with its item hierarchy, customer,
 excise-adjusted revenue and a repaired cost. Kit cost is aggregated per kit
-before it meets the lines, and each item is reduced to one row before the
-join, so the join never multiplies lines.
+before it meets the lines, and each item and variant is reduced to one row
+before the join, so the join never multiplies lines.
 """
 
 from __future__ import annotations
@@ -23,13 +23,6 @@ COLUMNS = ["line_id", "company", "day", "store", "item", "category", "line1", "c
            "line_total", "unit_price", "cost"]
 
 
-def first_variant(items: DataFrame) -> DataFrame:
-    """One row per item: the row of its lowest variant code."""
-    best = items.groupBy("item").agg(F.min(F.struct("variant", "category", "line1", "last_cost")).alias("_r"))
-    return best.select("item", F.col("_r.category").alias("category"), F.col("_r.line1").alias("line1"),
-                       F.col("_r.last_cost").alias("item_last_cost"))
-
-
 def excise_revenue(gross, excise, line1, lines=EXCISE_LINES):
     """Gross plus excise (NULL as 0) for the listed product lines, else gross."""
     gross, excise, line1 = F.col(gross), F.coalesce(F.col(excise), F.lit(0)), F.col(line1)
@@ -43,18 +36,18 @@ def line_cost(booked, qty, unit_cost):
 
 
 def margin_lines(pos_raw: DataFrame, item_master: DataFrame, product_lines: DataFrame, kit_parts: DataFrame,
-                 start, end, excise_lines=EXCISE_LINES) -> DataFrame:
-    """Margin fact rows for ``[start, end]``, with ``invoice_no`` kept for invoice reports."""
+                 start, end, excise_lines=EXCISE_LINES, category: str = "", line1: str = "") -> DataFrame:
+    """Margin fact rows for ``[start, end]``, of all items or of one category or line, with ``invoice_no`` kept for reports."""
     start, end = as_date(start), as_date(end)
     items = clean.item_master(item_master)
     lines_dim = clean.product_lines(product_lines).select("code", "category").distinct()
-    mapped = _mapped_items(items, lines_dim)
+    mapped = _mapped_items(items, lines_dim).where(clean.in_scope(category, line1))
     kits = kit_cost(clean.kit_parts(kit_parts), items).select(F.col("parent").alias("item"),
                                                               F.col("cost").alias("kit_cost"))
     pos = clean.pos_lines(pos_raw, start, end)
     pos = pos.where(F.col("doc_type").isNotNull() & ~F.col("doc_type").startswith("Z"))
-    rows = join_spread(pos, mapped.join(kits, "item", "left"), ["item"])
-    unit_cost = F.coalesce(F.col("kit_cost"), F.col("item_last_cost"), F.lit(0))
+    rows = join_spread(pos, mapped.join(kits, "item", "left"), ["item", "variant"])
+    unit_cost = F.coalesce(F.col("kit_cost"), F.col("variant_last_cost"), F.lit(0))
     total = F.col("gross") + F.coalesce(F.col("excise"), F.lit(0))
     return rows.select(
         "line_id", "company", "day", "store", "item", "category", "line1", "customer", "invoice_no",
@@ -67,9 +60,10 @@ def margin_lines(pos_raw: DataFrame, item_master: DataFrame, product_lines: Data
 
 
 def _mapped_items(items: DataFrame, lines_dim: DataFrame) -> DataFrame:
-    """Items (first variant row) whose level-1 line exists for the same category."""
-    fv = first_variant(items)
-    return fv.join(lines_dim.withColumnRenamed("code", "line1"), ["line1", "category"], "left_semi")
+    """Items and variants whose level-1 line exists for the same category, one row each."""
+    best = items.groupBy("item", "variant").agg(F.min(F.struct("category", "line1", "last_cost")).alias("_r"))
+    found = best.select("item", "variant", "_r.category", "_r.line1", F.col("_r.last_cost").alias("variant_last_cost"))
+    return found.join(lines_dim.withColumnRenamed("code", "line1"), ["line1", "category"], "left_semi")
 
 
 def invoice_margin(lines: DataFrame) -> DataFrame:

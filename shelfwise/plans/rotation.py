@@ -141,6 +141,7 @@ def add_labels(rows: DataFrame, src: RotationSources, items: DataFrame, start, e
     else:
         out = out.withColumn("store_name", F.lit(None).cast("string"))
     sold_today = (F.col("qty_sold") != 0) | (F.col("revenue") != 0)
+    moved = [c for c in ("last_sale_move", "last_receipt_move") if c in rows.columns]
     return out.select(
         "company", "day", "store", "warehouse", "item", "store_name", "item_name",
         F.coalesce("sold_unit", "_su", "_pu", F.lit(NO_SALE_UNIT)).alias("unit"),
@@ -153,10 +154,36 @@ def add_labels(rows: DataFrame, src: RotationSources, items: DataFrame, start, e
         F.lit(None).cast("date").alias("snapshot_day"),
         F.lit(False).alias("snapshot_locked"),
         F.current_timestamp().alias("loaded_at"),
-        F.current_timestamp().alias("updated_at"),
+        F.current_timestamp().alias("updated_at"), *moved,
     )
 
 
+def relabelled(fact: DataFrame, store_master: DataFrame, item_master: DataFrame, categories: DataFrame,
+               product_lines: DataFrame) -> DataFrame:
+    """A stored fact with the labels that its master tables give now; ``_changed`` marks rows where one differs.
+
+    Where a master table lists several names for a code, the lowest counts. A blank or missing one keeps the stored label.
+    """
+    def lowest(c: str) -> F.Column:
+        return F.min(F.when(F.col(c) != "", F.col(c)))
+
+    items = clean.item_master(item_master).groupBy("item").agg(
+        lowest("name").alias("_item_name"), lowest("category").alias("_category"), lowest("line1").alias("_line1"))
+    stores = clean.store_master(store_master).groupBy("company", "store").agg(lowest("store_name").alias("_store_name"))
+    named = clean.categories(categories).groupBy(F.col("category").alias("_of")).agg(lowest("category_name").alias("_category_name"))
+    lines = clean.product_lines(product_lines).where("level = 1").groupBy(F.col("code").alias("_code"), F.col("category").alias("_in")).agg(
+        lowest("name").alias("_line1_name"))
+    rows = fact.join(items, "item", "left").join(stores, ["company", "store"], "left")
+    rows = rows.withColumns({"_new_category": F.coalesce("_category", "category"), "_new_line1": F.coalesce("_line1", "line1")})
+    rows = rows.join(named, F.col("_new_category") == F.col("_of"), "left")
+    rows = rows.join(lines, (F.col("_new_line1") == F.col("_code")) & (F.col("_new_category") == F.col("_in")), "left")
+    labels = ("store_name", "item_name", "category", "category_name", "line1", "line1_name")
+    same = F.lit(True)
+    for c in labels:
+        same = same & F.coalesce(F.col(f"_{c}"), F.col(c)).eqNullSafe(F.col(c))
+    return rows.select(*[F.coalesce(f"_{c}", c).alias(c) if c in labels else F.col(c) for c in fact.columns], (~same).alias("_changed"))
+
+
 def sales_without_stock(src: RotationSources, start, end, category: str | None = "4",
                         year_floor: bool = True) -> DataFrame:
     """Sales that the stock-led rotation loses: key-days with sales but no stock row that day.
@@ -175,13 +202,14 @@ def sales_without_stock(src: RotationSources, start, end, category: str | None =
 def last_sale_labels(pos_raw: DataFrame, start, end, scope: str = "year") -> DataFrame:
     """Running last-sale day per company, store and item across main warehouses.
 
-    Lines count when their day is valid and quantity non-zero. For the year
-    scope the scan starts on 1 January of ``start``'s year.
+    Lines count when their day is valid and their accumulation document is not
+    internal, whatever their quantity. For the year scope the scan starts on
+    1 January of ``start``'s year.
     """
     start, end = as_date(start), as_date(end)
     scan_from = start.replace(month=1, day=1) if scope == "year" else start
     lines = (clean.pos_lines(pos_raw, scan_from, end)
-             .where(clean.main_warehouse("warehouse")).where(F.col("qty") != 0))
+             .where(clean.main_warehouse("warehouse")).where(clean.not_z("accum_doc", keep_null=True)))
     days = lines.select("company", "store", "item", "day").distinct()
     return last_sale_date(days, start, end, scope=scope)
 

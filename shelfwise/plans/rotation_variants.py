@@ -33,7 +33,7 @@ from shelfwise.operators.items import collapse_variants
 from shelfwise.operators.movements import RECEIPT, SALE_ISSUE
 from shelfwise.operators.sales import daily_item_sales
 from shelfwise.operators.stock import KEY, asof_days, stock_position
-from shelfwise.plans.rotation import RotationSources, rotation_sales, rotation_stock
+from shelfwise.plans.rotation import RotationSources, add_labels, item_costs, rotation_daily, rotation_sales, rotation_stock
 from shelfwise.sources import clean
 
 VKEY = [*KEY, "variant"]
@@ -90,24 +90,30 @@ def _move_days(moves: DataFrame) -> DataFrame:
     )
 
 
-def rotation_movements(src: RotationSources, moves_raw: DataFrame, start, end, category: str = "4") -> DataFrame:
+def rotation_movements(src: RotationSources, moves_raw: DataFrame, start, end, category: str = "4",
+                       labels: bool = False) -> DataFrame:
     """Rotation whose cost and last dates come from stock movements, with last receipt date and cost.
 
     Movement history up to ``end`` is reduced to one row per key and day,
     stacked under the rotation grid and read with running windows ordered by
     day, so "latest receipt up to the day" needs no join against earlier days.
+    ``labels=True`` gives the columns of the stored fact instead, whose receipt
+    date is the snapshot's, with the movements' dates in ``last_sale_move`` and
+    ``last_receipt_move``.
     """
     start, end = as_date(start), as_date(end)
     items = clean.item_master(src.item_master)
     grid = rotation_stock(src.stock_snapshots, items, start, end, category, True)
     rows = grid.join(rotation_sales(src.pos_lines, start, end), [*KEY, "day"], "left")
-    moves = clean.stock_moves(moves_raw, until=end).where(F.col("day").isNotNull())
+    moves = clean.stock_moves(moves_raw, until=end, types=(SALE_ISSUE, RECEIPT)).where(F.col("day").isNotNull())
     mdays = _move_days(moves)
-    # Movement days of keys in the grid only; the grid rows carry _out = true.
+    # Movement days of keys with stock in scope only; the grid rows carry _out = true.
     grid_rows = rows.select(*KEY, "day", F.lit(True).alias("_out"), "qty_sold", "revenue",
                             F.col("available").alias("stock_available"), "unit_cost", "item_avg_cost",
-                            "item_last_cost")
-    keys = grid_rows.select(*KEY).distinct()
+                            "item_last_cost", "stock_month", "sold_unit", "last_purchase",
+                            F.col("last_receipt").alias("stock_receipt"), F.col("last_sale").alias("last_sale_stock"))
+    snaps = clean.stock_snapshots(src.stock_snapshots, start.replace(month=1, day=1), end)
+    keys = snaps.select(*KEY).distinct().join(item_costs(items, category), "item", "left_semi")
     hist = mdays.join(keys, KEY, "left_semi")
     stacked = grid_rows.unionByName(hist.withColumn("_out", F.lit(False)), allowMissingColumns=True)
     w = (Window.partitionBy(*KEY).orderBy(F.unix_date("day"))
@@ -131,8 +137,30 @@ def rotation_movements(src: RotationSources, moves_raw: DataFrame, start, end, c
         repair_daily_cost(nz("move_cost", MONEY), qty, fallback).alias("cost"),
         F.col("stock_available").cast(QTY).alias("stock_available"), F.col("unit_cost").cast(MONEY).alias("unit_cost"),
         "last_sale_move", "last_receipt", F.col("receipt_cost").cast(MONEY).alias("receipt_cost"),
-    )
-    return out.where(_active("qty_sold", "revenue", "stock_available", "unit_cost")).drop("unit_cost")
+        "stock_month", "sold_unit", "last_purchase", "stock_receipt", "last_sale_stock",
+    ).where(_active("qty_sold", "revenue", "stock_available", "unit_cost"))
+    if labels:
+        out = out.withColumnsRenamed({"last_receipt": "last_receipt_move", "stock_receipt": "last_receipt"})
+        return add_labels(out, src, items, start, end)
+    return out.drop("unit_cost", "stock_month", "sold_unit", "last_purchase", "stock_receipt", "last_sale_stock")
+
+
+def rotation_parallel_check(src: RotationSources, moves_raw: DataFrame, start, end, category: str = "4") -> DataFrame:
+    """Where the rotation from stock movements (B) differs from the one from snapshots (A), per company, day and store."""
+    key = ["company", "day", "store", "warehouse", "item"]
+    a = rotation_daily(src, start, end, category).select(*key, F.col("cost").alias("a"), F.lit(1).alias("_a"))
+    b = rotation_movements(src, moves_raw, start, end, category).select(*key, F.col("cost").alias("b"), F.lit(1).alias("_b"))
+    in_a, in_b = F.col("_a").isNotNull(), F.col("_b").isNotNull()
+
+    def total(c: str) -> F.Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
+
+    return a.join(b, key, "full").groupBy("company", "day", "store").agg(
+        F.count("_a").alias("rows_a"), F.count("_b").alias("rows_b"),
+        F.count_if(in_a & ~in_b).alias("only_a"), F.count_if(in_b & ~in_a).alias("only_b"),
+        total("a").alias("cost_a"), total("b").alias("cost_b"),
+        F.count_if(F.col("a") != F.col("b")).alias("cost_differs"),
+        F.count_if((F.col("a") == 0) & (F.col("b") > 0)).alias("cost_found"))
 
 
 def _variant_stock(snap_raw: DataFrame, first=None, last=None) -> DataFrame:
@@ -155,7 +183,7 @@ def _variant_sales(pos_raw: DataFrame, start, end, z_filter: bool) -> DataFrame:
 def rotation_full(pos_raw: DataFrame, snap_raw: DataFrame, start, end) -> DataFrame:
     """Per variant, sales and stock full-joined with stock-out and idle flags and days without sale."""
     start, end = as_date(start), as_date(end)
-    grid = asof_days(_variant_stock(snap_raw), start, end, keys=VKEY, year_floor=False)
+    grid = asof_days(_variant_stock(snap_raw, last=end), start, end, keys=VKEY, year_floor=False)
     grid = grid.where((F.col("on_hand") > 0) | (F.col("stock_value") > 0))
     sales = _variant_sales(pos_raw, start, end, z_filter=True)
     rows = grid.join(sales, [*VKEY, "day"], "full")
@@ -187,19 +215,20 @@ def rotation_sales_led(pos_raw: DataFrame, snap_raw: DataFrame, start, end) -> D
 SKEY = ["company", "store", "item"]
 
 
-def rotation_store(pos_raw: DataFrame, snap_raw: DataFrame, store_master: DataFrame, start, end,
+def rotation_store(pos_raw: DataFrame, snap_raw: DataFrame, store_master: DataFrame, item_master: DataFrame, start, end,
                    seed_days: int = 90) -> DataFrame:
     """Per company, store and item: sales, stock against the previous day's snapshot month, carried last sale.
 
     The last sale is the day itself when it sold; else the snapshot's latest
     valid sale date; else the latest earlier day in the range with sales;
     else the latest day with positive quantity within ``seed_days`` before.
+    Stores and items that their master tables lack are dropped.
     """
     start, end = as_date(start), as_date(end)
     snaps = clean.stock_snapshots(snap_raw, last=end).where(clean.main_warehouse("warehouse", "store"))
     monthly = snaps.where(F.col("month").isNotNull()).groupBy(*SKEY, "month").agg(
         F.sum("available").cast(QTY).alias("stock_available"),
-        F.sum(F.col("available") * F.col("unit_cost")).cast(MONEY).alias("stock_value"),
+        F.sum(F.coalesce(F.col("available") * F.col("unit_cost"), F.lit(0))).cast(MONEY).alias("stock_value"),
         F.max("last_sale").alias("snap_last_sale"),
     )
     stock = asof_days(monthly, start, end, keys=SKEY, year_floor=False, lag_days=1)
@@ -209,8 +238,9 @@ def rotation_store(pos_raw: DataFrame, snap_raw: DataFrame, store_master: DataFr
         F.sum("qty").cast(QTY).alias("qty_sold"), F.sum("net").cast(MONEY).alias("revenue"))
     in_range = daily.where(F.col("day") >= date_lit(start))
     known = clean.store_master(store_master).select("company", "store").distinct()
+    items = clean.item_master(item_master).select("item").distinct()
     rows = (stock.join(in_range, [*SKEY, "day"], "full")
-            .join(known, ["company", "store"], "left_semi")
+            .join(known, ["company", "store"], "left_semi").join(items, "item", "left_semi")
             .withColumn("_out", F.lit(True)))
     before = daily.where(F.col("day") < date_lit(start)).withColumn("_out", F.lit(False))
     stacked = rows.unionByName(before, allowMissingColumns=True)
@@ -242,16 +272,14 @@ def rotation_dashboard(pos_raw: DataFrame, snap_raw: DataFrame, start, end, as_o
     snaps = (clean.stock_snapshots(snap_raw, start, start).where(clean.main_warehouse("warehouse"))
              .where(F.col("month") == date_lit(start.replace(day=1))))
     stock = snaps.groupBy(*SKEY).agg(
-        F.sum("on_hand").cast(QTY).alias("on_hand"), F.sum("booked_value").cast(MONEY).alias("booked_value"),
+        F.sum("on_hand").cast(QTY).alias("on_hand"), F.max("unit_cost").alias("unit_cost"),
         F.max("last_sale").alias("last_sale"), F.max("last_receipt").alias("last_receipt"))
     rows = sales.join(stock, SKEY, "full")
     units, revenue, cost = nz("units"), nz("revenue", MONEY), nz("cost", MONEY)
-    on_hand, booked = nz("on_hand"), nz("booked_value", MONEY)
-    stock_avg = F.when(on_hand != 0, booked.cast("double") / on_hand.cast("double"))
-    avg_cost = F.when(stock_avg > 0, stock_avg).otherwise(
-        F.when(units != 0, cost.cast("double") / units.cast("double")))
+    avg_cost = (F.when(F.col("unit_cost") > 0, F.col("unit_cost").cast("double"))
+                .when(units > 0, cost.cast("double") / units.cast("double")).otherwise(F.lit(0.0)))
     return rows.select(
-        *SKEY, units.alias("units"), revenue.alias("revenue"), cost.alias("cost"), on_hand.alias("on_hand"),
+        *SKEY, units.alias("units"), revenue.alias("revenue"), cost.alias("cost"), nz("on_hand").alias("on_hand"),
         avg_cost.alias("avg_cost"), pct(revenue - cost, revenue).alias("margin_pct"),
         F.datediff(date_lit(as_of), "last_sale").alias("days_since_sale"),
         F.datediff(date_lit(as_of), "last_receipt").alias("days_since_receipt"),

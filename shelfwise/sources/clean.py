@@ -74,15 +74,18 @@ def stock_snapshots(raw: DataFrame, first=None, last=None) -> DataFrame:
     )
 
 
-def stock_moves(raw: DataFrame, start=None, end=None, until=None, dedupe: bool = True) -> DataFrame:
+def stock_moves(raw: DataFrame, start=None, end=None, until=None, dedupe: bool = True, types=()) -> DataFrame:
     """Movements without re-sent copies (one row per ``move_id``), trimmed, with a parsed day.
 
     The table promises that rows sharing a ``move_id`` are identical, so one
     shuffle on ``move_id`` removes the copies. With a range (or an ``until``
     day), the raw day filter is applied before that shuffle. Consumers that
     only take latest dates or highest costs give the same result with the
-    copies, and pass ``dedupe=False`` to skip the shuffle.
+    copies, and pass ``dedupe=False`` to skip the shuffle. Only the listed ``types`` of movement
+    are shuffled, if any are listed.
     """
+    if types:
+        raw = raw.where(code("move_type").isin(*types))
     if start is not None:
         raw = raw.where(raw_day_between("day", start, end))
     elif until is not None:
@@ -113,6 +116,13 @@ def item_master(raw: DataFrame) -> DataFrame:
     )
 
 
+def in_scope(category: str = "", line1: str = "") -> Column:
+    """Item rows of one category and level-1 line; an empty one means all."""
+    wanted = {"category": category, "line1": line1}
+    tests = [F.coalesce(F.col(name) == value, F.lit(False)) for name, value in wanted.items() if value]
+    return tests[0] & tests[1] if len(tests) == 2 else tests[0] if tests else F.lit(True)
+
+
 def store_master(raw: DataFrame) -> DataFrame:
     return raw.select(
         *[code(c).alias(c) for c in ("company", "store", "warehouse")],

@@ -23,36 +23,35 @@ from pyspark.sql.types import StructType
 from shelfwise.operators.monitor import ALERT, INCIDENT, RECOVERED, evaluate_dumps, valid_jobs
 
 CHANGE_SCHEMA = "job_id string, company string, observed_at timestamp, severity string, change string"
-STATE_SCHEMA = "last_micros long, last_dump long, incident string"
+STATE_SCHEMA = "last_micros long, incident string"
 
 
 def _transitions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Change rows of one job's new evaluations, with column operations over the batch's rows.
 
-    Rows at or before the last evaluation in the state, and repeats of an
-    evaluation (same time and dump), are skipped. A row is a change when its
+    Rows at or before the time of the last evaluation in the state are skipped, and of
+    several dumps of one time only the lowest counts. A row is a change when its
     incident severity (NULL when not an incident) differs from the previous
     row's, the first row comparing with the incident held in the state.
     """
     company, job_id = key
     if state.exists:
-        last_micros, last_dump, incident = state.get
+        last_micros, incident = state.get
         incident = incident or None
     else:
-        last_micros, last_dump, incident = None, None, None
+        last_micros, incident = None, None
     frame = pd.concat(list(batches), ignore_index=True).sort_values(["observed_at", "dump_id"], kind="stable")
     micros = (frame["observed_at"] - pd.Timestamp(0)) // pd.Timedelta(microseconds=1)
-    dump = frame["dump_id"].astype("int64")
-    keep = ~pd.DataFrame({"m": micros, "d": dump}).duplicated(keep="first")
+    keep = ~micros.duplicated(keep="first")
     if last_micros is not None:
-        keep &= (micros > last_micros) | ((micros == last_micros) & (dump > last_dump))
-    frame, micros, dump = frame[keep], micros[keep], dump[keep]
+        keep &= micros > last_micros
+    frame, micros = frame[keep], micros[keep]
     if frame.empty:
         return
     now = frame["severity"].where(frame["severity"].isin(INCIDENT)).fillna("")
     prev = now.shift(1, fill_value=incident or "")
     changed = now != prev
-    state.update((int(micros.iloc[-1]), int(dump.iloc[-1]), now.iloc[-1]))
+    state.update((int(micros.iloc[-1]), now.iloc[-1]))
     if changed.any():
         rows = frame[changed]
         yield pd.DataFrame({
@@ -72,7 +71,8 @@ def incident_stream(evaluations: DataFrame) -> DataFrame:
 
 def incident_transitions(evaluations: DataFrame) -> DataFrame:
     """The same transitions computed in batch over a whole table of evaluations (one window per job)."""
-    w = Window.partitionBy("company", "job_id").orderBy("observed_at", "dump_id")
+    w = Window.partitionBy("company", "job_id").orderBy("observed_at")
+    evaluations = evaluations.groupBy("company", "job_id", "observed_at").agg(F.min_by("severity", "dump_id").alias("severity"))
     inc = F.when(F.col("severity").isin(*INCIDENT), F.col("severity"))
     rows = evaluations.withColumn("_inc", inc).withColumn("_prev", F.lag("_inc").over(w))
     changed = ~F.coalesce(F.col("_inc"), F.lit("")).eqNullSafe(F.coalesce(F.col("_prev"), F.lit("")))

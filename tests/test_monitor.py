@@ -166,15 +166,15 @@ def test_transitions_skip_seen_and_repeated_evaluations():
 
     t = pd.Timestamp("2026-01-05 10:00:00")
     micros = (t - pd.Timestamp(0)) // pd.Timedelta(microseconds=1)
-    state = _State((int(micros), 5, "CRITICAL"))
+    state = _State((int(micros), "CRITICAL"))
     batch = pd.DataFrame({
         "observed_at": [t - pd.Timedelta(minutes=5), t, t + pd.Timedelta(minutes=5),
-                        t + pd.Timedelta(minutes=5), t + pd.Timedelta(minutes=10), t + pd.Timedelta(minutes=15)],
-        "dump_id": [4, 5, 6, 6, 7, 8],
-        "severity": ["INFO", "CRITICAL", "INFO", "INFO", "WARNING", "WARNING"],
+                        t + pd.Timedelta(minutes=5), t + pd.Timedelta(minutes=10), t + pd.Timedelta(minutes=10)],
+        "dump_id": [4, 6, 6, 6, 7, 8],
+        "severity": ["INFO", "WARNING", "INFO", "INFO", "WARNING", "CRITICAL"],
     })
     out = pd.concat(list(_transitions(("c", "job"), iter([batch.iloc[3:], batch.iloc[:3]]), state)))
     assert list(zip(out["severity"], out["change"])) == [("INFO", "recovered"), ("WARNING", "alert")]
-    assert state.get == (int(micros) + 15 * 60 * 1_000_000, 8, "WARNING")
+    assert state.get == (int(micros) + 10 * 60 * 1_000_000, "WARNING")
     # Replaying the same rows changes nothing.
     assert list(_transitions(("c", "job"), iter([batch]), state)) == []
