@@ -200,13 +200,14 @@ def close_lines(texts: DataFrame) -> DataFrame:
     return linked(shared, _verifier(stored(lines.join(needed, "line", "left_semi"), "paired-lines")))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, counts: bool = True) -> DataFrame:
     """``docs`` (doc_id, text, ...) without lines that come within a few edits of an earlier line.
 
     Two edits are allowed, and in longer lines one for every 20 bytes. Lines of fewer than 20 characters and five words
     go only if they are equal to an earlier one; blank lines stay. Near-equal lines form groups, links being transitive;
     the first line of a group stays, by doc_id and then by place. Every document
-    stays, even if no line is left. Adds n_lines and n_removed (lines with a word, and how many of them went);
+    stays, even if no line is left. With ``counts``, adds n_lines and n_removed (lines with a word, and how many of them went),
+    to which columns of the same names give way; other
     columns are kept, and a column n_chars follows the new text. Null texts stay null; repeated rows count as one document.
     """
     whole = F.struct(*(docs[c] for c in docs.columns)).alias("row")
@@ -223,12 +224,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = each.groupBy(F.col("group").alias("of_group")).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = each.join(firsts, F.col("group") == F.col("of_group")).where(place != F.col("first"))
     gone = later.groupBy(F.col("id").alias("of_id"), F.col("mark").alias("of_mark")).agg(F.collect_set("numbers").alias("gone"))
-    counts = listed.select("id", "mark", F.size("lines").alias("n_lines")).distinct()
-    gone = counts.join(gone, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark")), "left")
+    totals = listed.select("id", "mark", F.size("lines").alias("n_lines")).distinct()
+    gone = totals.join(gone, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark")), "left")
     gone = gone.select(F.col("id").alias("of_id"), F.col("mark").alias("of_mark"), "n_lines", "gone")
     joined = rows.join(gone, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("mark") == F.col("of_mark")), "left")
     left = F.expr("array_join(filter(split(row.text, '\n'), (x, i) -> not array_contains(gone, i)), '\n')")
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left)
     new = {"text": text, "n_chars": F.length(text).cast("long")}
-    columns = [new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns]
-    return joined.select(*columns, F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
+    added = {"n_lines": F.coalesce("n_lines", F.lit(0)), "n_removed": F.coalesce(F.size("gone"), F.lit(0))} if counts else {}
+    columns = [new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns if c not in added]
+    return joined.select(*columns, *(value.alias(name) for name, value in added.items()))

@@ -17,6 +17,8 @@ from shelfwise.llm.words import map_texts
 WORDS = 5
 BANDS = 25
 ROWS = 5
+#: Pairs across groups, for each member of a bucket, up to which they are compared at once.
+PAIRS_A_MEMBER = 4
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,23 +123,44 @@ def _verifier(sets: DataFrame, similarity: float) -> Callable[[DataFrame], DataF
     return verified
 
 
+def _still_open(placed: DataFrame) -> DataFrame:
+    """Rows of the buckets that still span several groups, with the number of pairs that lie across groups."""
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    buckets = sizes.groupBy("bucket").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("across"), F.sum("n").alias("members"))
+    return stored(placed.select("bucket", "mark", "component").join(buckets.where("across > 0"), "bucket"), "open")
+
+
 def linked(shared: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Groups (id, component) of marks that share a bucket and pass ``verified``, which filters pairs (a, b).
 
     ``shared`` has bucket, mark and lead (the smallest mark of the bucket). Each mark is first held against the lead of
-    its bucket; only where a bucket still spans several groups are its members of different groups compared with each
-    other, so large groups cost little and no link is left out.
+    its bucket. While many pairs still lie across the groups of a bucket, its marks are held against another lead, drawn by
+    hash, so large groups grow together at a cost that follows their size. In the end the members of groups that are
+    still apart are compared with each other, so no link is left out.
     """
-    stars = stored(verified(shared.where("mark <> lead").select(F.col("mark").alias("a"), F.col("lead").alias("b")).distinct()), "stars")
-    groups = components(stars)
-    placed = shared.join(groups, F.col("mark") == F.col("id"), "left")
-    placed = placed.select("bucket", "mark", F.coalesce("component", "mark").alias("component"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_rows = stored(placed.join(open_buckets.select("bucket"), "bucket"), "open")
-    one = open_rows.select("bucket", F.col("mark").alias("a"), F.col("component").alias("x"))
-    two = open_rows.select("bucket", F.col("mark").alias("b"), F.col("component").alias("y"))
+    links = stored(verified(shared.where("mark <> lead").select(F.col("mark").alias("a"), F.col("lead").alias("b")).distinct()), "stars")
+    groups = components(links)
+    placed = shared.join(groups, F.col("mark") == F.col("id"), "left").select("bucket", "mark", F.coalesce("component", "mark").alias("component"))
+    turn = 0
+    while True:
+        placed = _still_open(placed)
+        costly = placed.where(F.col("across") > PAIRS_A_MEMBER * F.col("members"))
+        if costly.isEmpty():
+            break
+        turn += 1
+        lead = F.min_by(F.struct("mark", "component"), F.xxhash64("mark", F.lit(turn))).alias("lead")
+        held = placed.join(costly.groupBy("bucket").agg(lead), "bucket").where(F.col("component") != F.col("lead.component"))
+        held = stored(held.select(F.col("mark").alias("a"), F.col("lead.mark").alias("b"), F.col("component").alias("x"), F.col("lead.component").alias("y")).distinct(), "held")
+        found = stored(verified(held.select("a", "b")), "stars")
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        merged = components(held.join(found, ["a", "b"]).select(F.col("x").alias("a"), F.col("y").alias("b"))).withColumnRenamed("component", "now")
+        placed = placed.join(merged, F.col("component") == F.col("id"), "left").select("bucket", "mark", F.coalesce("now", "component").alias("component"))
+    one = placed.select("bucket", F.col("mark").alias("a"), F.col("component").alias("x"))
+    two = placed.select("bucket", F.col("mark").alias("b"), F.col("component").alias("y"))
     rest = one.join(two, "bucket").where("x < y").select("a", "b").distinct()
-    return components(stars.union(verified(rest)))
+    return components(links.union(verified(rest)))
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -43,16 +43,28 @@ def mix_sources(docs: DataFrame, **shares: object) -> DataFrame:
     emitted whenever the running expectation, shifted by one offset, passes a whole number; so long and
     short documents are taken in proportion. Of a few evenly spread offsets each source uses the one that
     comes nearest its target. Reruns give the same copies. Empty documents have size 0 and may be copied;
-    repeated rows are separate rows; an empty table gives no rows. Extra columns are kept.
+    repeated rows are separate rows; an empty table gives no rows. Extra columns are kept;
+    one named like an added column gives way to it.
     """
-    rows = docs.select(
+    added = ["size", "source_size", "target", "copies"]
+    rows = _copies(_rows(docs), **shares)
+    return rows.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in added), *added)
+
+
+def repeated_documents(docs: DataFrame, **shares: object) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as mix_sources takes it, with its own columns only."""
+    rows = _copies(_rows(docs), **shares).where("copies > 0")
+    return rows.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("row.*")
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs.select(
         F.struct(*(docs[c] for c in docs.columns)).alias("row"),
         F.col("source"),
         F.col("doc_id").alias("id"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64("text").alias("mark"),
     )
-    return _copies(rows, **shares).select("row.*", "size", "source_size", "target", "copies")
 
 
 def document_shares(docs: DataFrame, **shares: object) -> DataFrame:

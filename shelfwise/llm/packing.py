@@ -53,11 +53,14 @@ def token_bytes(texts: list[str | None], path: str) -> list[bytes]:
     """
     tokenizer, known = _encoder(path)
     chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    fresh = [c for c in {c for row in chunks for c in row} if c not in known]
-    found = dict(_encoded(tokenizer, fresh))
+    fresh = set().union(*chunks).difference(known)
+    found = dict(_encoded(tokenizer, list(fresh)))
     if len(known) < _KNOWN:
         known |= found
-    return [b"".join([known[c] if c in known else found[c] for c in row]) for row in chunks]
+        found = known
+    else:
+        found |= {c: known[c] for c in set().union(*chunks).difference(found)}
+    return [b"".join(map(found.__getitem__, row)) for row in chunks]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:

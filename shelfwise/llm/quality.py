@@ -82,10 +82,11 @@ def policy_mask(policy: str) -> int:
 
 def quality_ledger(docs: DataFrame) -> DataFrame:
     """Measures and failure bits of every document of ``docs`` (doc_id, text, ...); other columns are kept.
+    A column of ``docs`` named like a measure gives way to it.
 
     Null and empty texts have no words, so they fail ``few_words`` alone. Repeated rows are measured alike.
     """
-    measured = map_texts(docs, ", ".join(f"{m} long" for m in MEASURES), measure)
+    measured = map_texts(docs.drop(*MEASURES, "failures"), ", ".join(f"{m} long" for m in MEASURES), measure)
     bits = sum((F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())), F.lit(0))
     return measured.withColumn("failures", bits.cast("long"))
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import WORD
+from shelfwise.llm.tables import WORD, stored
 from shelfwise.llm.textbytes import Texts
 from shelfwise.llm.words import class_sample, held_out, letter_runs, letters_of, map_texts, word_values
 
@@ -110,7 +110,7 @@ def train_words(
     held = values > 1e-4 * values.max()
     root = vectors[:, held] / np.sqrt(values[held])
     root = root.astype(np.float32)
-    points = np.ones((len(words), root.shape[1] + 1), np.float32)
+    points = np.ones((len(words), root.shape[1] + 1), np.float16)  # the largest array by far, and half as large
     for k in range(0, len(words), _CHUNK):
         points[k : k + _CHUNK, :-1] = word_scores([w[:LONGEST_RUN] for w in words[k : k + _CHUNK]], basis) @ root
     label = np.where(witness, 1.0, -1.0)
@@ -158,13 +158,12 @@ def _logistic(points: np.ndarray, label: np.ndarray) -> np.ndarray:
     return weight
 
 
-def learn_toxicity(labelled: DataFrame, per_class: int = 2500) -> ToxicityModel:
-    """Learn from about ``per_class`` documents of each label; ``labelled`` has doc_id, text and toxic (0 or 1).
+def learn_toxicity(sample: DataFrame) -> ToxicityModel:
+    """Learn from a bounded ``sample`` of labelled documents: doc_id, text and toxic (0 or 1).
 
     Two thirds of the sample teach the words, the rest the curve. Of the words that only one document of the
     sample has, one in twelve is learned from.
     """
-    sample = class_sample(labelled.where("toxic in (0, 1)"), "toxic", per_class)
     taught = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(3)) > 0
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})")))
 
@@ -205,11 +204,15 @@ def _predict(model: ToxicityModel, threshold: float) -> Callable[[Texts], dict[s
     return rows
 
 
-def _taught(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    known = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("of_doc")).agg(F.max("toxic").alias("toxic"))
-    rows = docs.select("doc_id", "text").where(~held_out())
-    labelled = rows.join(known, F.col("doc_id") == F.col("of_doc")).select("doc_id", "text", F.col("toxic").cast("int"))
-    return learn_toxicity(labelled)
+def _taught(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> ToxicityModel:
+    """The model taught by about ``per_class`` documents of each label.
+
+    The sample is drawn from the labels alone, so it is small enough to be sent to the documents, whose texts are not shuffled.
+    """
+    known = labels.where("toxic in (0, 1)").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen = stored(class_sample(known, "toxic", per_class), "taught-labels").withColumnRenamed("doc_id", "of_doc")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("of_doc"))
+    return learn_toxicity(stored(texts.select("doc_id", "text", "toxic"), "taught-texts"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -77,6 +77,8 @@ def held_out() -> Column:
 
 def class_sample(docs: DataFrame, label: str, per_class: int) -> DataFrame:
     """About ``per_class`` documents of each label, chosen by a hash of their id; all where there are fewer."""
-    counts = docs.groupBy(F.col(label).alias("of_label")).agg((F.lit(float(per_class)) / F.count("*")).alias("share"))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    return docs.join(counts, F.col(label) == F.col("of_label")).where(drawn < F.col("share")).drop("of_label", "share")
+    counts = docs.where(F.col(label).isNotNull()).groupBy(label).count().collect()
+    if not counts:
+        return docs.where(F.lit(False))
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r[label], per_class / r["count"])))
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) < share[F.col(label)])
