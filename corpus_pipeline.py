@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.llm.linedup import drop_repeated_lines
 from shelfwise.llm.minhash import drop_near_copies
-from shelfwise.llm.mixing import mix_sources
+from shelfwise.llm.mixing import repeated_documents
 from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.tables import stored
 from shelfwise.llm.toxicity import drop_toxic
@@ -20,7 +19,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with each group of near-equal lines only at its first place."""
-    return drop_repeated_lines(docs).select(docs.columns)
+    return drop_repeated_lines(docs, counts=False)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +29,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: sources near their target shares."""
-    rows = mix_sources(docs).where("copies > 0")
-    rows = rows.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-    return rows.select(docs.columns)
+    return repeated_documents(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
