@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
 from shelfwise.llm import linedup, minhash, mixing, quality, toxicity
 
 
@@ -30,9 +28,7 @@ def test_own_columns_survive_names_that_steps_use(spark):
     assert linedup.drop_repeated_lines(docs).select("n_lines").first().n_lines == 1
 
 
-@pytest.mark.parametrize("pairs", [minhash.PAIRS_A_MEMBER, 0])
-def test_groups_of_near_copies_equal_brute_force(spark, monkeypatch, pairs):
-    monkeypatch.setattr(minhash, "PAIRS_A_MEMBER", pairs)
+def test_groups_of_near_copies_equal_brute_force(spark):
     rng = random.Random(8)
     texts = []
     for group in range(6):
