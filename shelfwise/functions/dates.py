@@ -34,12 +34,6 @@ def parse_day(c) -> Column:
     return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, "yyyyMMdd"))
 
 
-def parse_any_date(c) -> Column:
-    """Accept ``YYYYMMDD`` or ISO ``YYYY-MM-DD`` text (trimmed); anything else is NULL."""
-    t = F.btrim(_col(c))
-    iso = F.when(t.rlike("^[12][0-9]{3}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
-    return F.coalesce(parse_day(t), iso)
-
 
 def parse_month(c) -> Column:
     """``YYYYMM`` text (trimmed) to the first day of that month; invalid to NULL."""
@@ -83,22 +77,11 @@ def parse_hhmm(c) -> Column:
     return F.when(ok, F.concat(F.substring(t, 1, 2), F.lit(":"), F.substring(t, 3, 2), F.lit(":00")))
 
 
-def month_start(c) -> Column:
-    return F.trunc(_col(c), "month")
-
-
-def year_start(c) -> Column:
-    return F.trunc(_col(c), "year")
-
 
 def year_end(c) -> Column:
     return F.make_date(F.year(_col(c)), F.lit(12), F.lit(31))
 
 
-def week_of_month(c) -> Column:
-    """Week of month as ``(day - 1) div 7 + 1``."""
-    return F.floor((F.dayofmonth(_col(c)) - 1) / 7).cast("int") + 1
-
 
 def iso_weekday(c) -> Column:
     """ISO weekday, Monday = 1 .. Sunday = 7."""
@@ -107,14 +90,3 @@ def iso_weekday(c) -> Column:
 
 def date_lit(d) -> Column:
     return F.lit(as_date(d))
-
-
-def day_spine(spark, start, end, name: str = "day"):
-    """One row per calendar day from ``start`` to ``end`` inclusive.
-
-    Its size is the length of the range, independent of the data.
-    """
-    start, end = as_date(start), as_date(end)
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias(name)
-    )

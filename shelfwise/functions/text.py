@@ -20,10 +20,6 @@ def clean_name(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def blank_to_null(c) -> Column:
-    c = _col(c)
-    return F.when(F.btrim(c) != "", c)
-
 
 # Accented capitals and lower-case letters of Spanish and Portuguese text, and
 # their unaccented forms, position by position.

@@ -54,12 +54,6 @@ def item_dimension(items: DataFrame, product_lines: DataFrame) -> DataFrame:
                       "avg_cost", "last_cost")
 
 
-def items_in_category(items: DataFrame, categories) -> DataFrame:
-    """Items having an item_master row in one of ``categories`` (one row per item)."""
-    if isinstance(categories, str):
-        categories = [categories]
-    return items.where(F.col("category").isin(list(categories))).select("item").distinct()
-
 
 def join_spread(lines: DataFrame, dimension: DataFrame, keys: list[str], salts: int = 16) -> DataFrame:
     """Inner join of ticket lines with a small table of one row per key, without a hot spot.
