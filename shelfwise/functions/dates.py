@@ -34,7 +34,6 @@ def parse_day(c) -> Column:
     return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, "yyyyMMdd"))
 
 
-
 def parse_month(c) -> Column:
     """``YYYYMM`` text (trimmed) to the first day of that month; invalid to NULL."""
     t = F.btrim(_col(c))
@@ -77,12 +76,10 @@ def parse_hhmm(c) -> Column:
     return F.when(ok, F.concat(F.substring(t, 1, 2), F.lit(":"), F.substring(t, 3, 2), F.lit(":00")))
 
 
-
 def year_end(c) -> Column:
     return F.make_date(F.year(_col(c)), F.lit(12), F.lit(31))
 
 
-
 def iso_weekday(c) -> Column:
     """ISO weekday, Monday = 1 .. Sunday = 7."""
     return F.weekday(_col(c)) + 1

@@ -20,7 +20,6 @@ def clean_name(c) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-
 # Accented capitals and lower-case letters of Spanish and Portuguese text, and
 # their unaccented forms, position by position.
 ACCENTED = "ÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇáàâäãéèêëíìîïóòôöõúùûüñç"

@@ -185,6 +185,23 @@ def margin_variation(spark: SparkSession, source_dir: str, start="2026-02-22", e
     return margin.margin_variation(_margin(spark, source_dir, start, end))
 
 
+def customer_margin(spark: SparkSession, source_dir: str, start="2026-02-22", end="2026-03-08") -> DataFrame:
+    """Revenue, cost and margin per customer and branch."""
+    return margin.customer_margin(_margin(spark, source_dir, start, end), Tables(spark, source_dir).read("customers"))
+
+
+def returns_by_item(spark: SparkSession, source_dir: str, start="2025-10-01", end="2026-03-31") -> DataFrame:
+    """Units and value returned or credited against those invoiced, per company and item."""
+    t = Tables(spark, source_dir)
+    return sales.returns_by_item(t.pos_lines, t.item_master, t.doc_types, start, end)
+
+
+def inventory_turnover(spark: SparkSession, source_dir: str, start="2025-10-01", end="2026-03-31") -> DataFrame:
+    """Units sold against average monthly stock per store and item."""
+    t = Tables(spark, source_dir)
+    return variants.inventory_turnover(t.pos_lines, t.stock_snapshots, t.item_master, t.read("criteria"), start, end)
+
+
 def line_profitability(spark: SparkSession, source_dir: str, start="2026-02-22",
                        end="2026-03-08") -> DataFrame:
     """Revenue, cost, profit and margin percent per day, store, category and line."""

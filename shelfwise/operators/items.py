@@ -54,6 +54,12 @@ def item_dimension(items: DataFrame, product_lines: DataFrame) -> DataFrame:
                       "avg_cost", "last_cost")
 
 
+def criterion_names(items: DataFrame, criteria: DataFrame) -> DataFrame:
+    """Item and the lowest name of its criterion, which is matched on code and category; only items that have one."""
+    own = items.groupBy("item").agg(F.min("criterion").alias("criterion"), F.min("category").alias("category"))
+    names = criteria.groupBy("criterion", "category").agg(F.min("criterion_name").alias("criterion_name"))
+    return own.join(names.where("criterion_name is not null"), ["criterion", "category"]).select("item", "criterion_name")
+
 
 def join_spread(lines: DataFrame, dimension: DataFrame, keys: list[str], salts: int = 16) -> DataFrame:
     """Inner join of ticket lines with a small table of one row per key, without a hot spot.

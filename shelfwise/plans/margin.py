@@ -50,7 +50,7 @@ def margin_lines(pos_raw: DataFrame, item_master: DataFrame, product_lines: Data
     unit_cost = F.coalesce(F.col("kit_cost"), F.col("variant_last_cost"), F.lit(0))
     total = F.col("gross") + F.coalesce(F.col("excise"), F.lit(0))
     return rows.select(
-        "line_id", "company", "day", "store", "item", "category", "line1", "customer", "invoice_no",
+        "line_id", "company", "day", "store", "item", "category", "line1", "customer", "invoice_no", "branch", "doc_no",
         F.col("qty").cast(QTY).alias("qty"),
         excise_revenue("gross", "excise", "line1", excise_lines).cast(MONEY).alias("revenue"),
         total.cast(MONEY).alias("line_total"),
@@ -75,6 +75,21 @@ def invoice_margin(lines: DataFrame) -> DataFrame:
                       pct(F.col("revenue") - F.col("cost"), "revenue").alias("margin_pct"))
 
 
+def customer_margin(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue, cost and margin per company, customer and branch, with the customer's lowest name.
+
+    A missing or blank code is NULL and a group of its own, so cash sales stay. Names are reduced to one per
+    customer and branch before they meet the sums, so a customer listed twice counts once.
+    """
+    who = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in ("customer", "branch")]
+    agg = lines.select("company", *who, "doc_no", "revenue", "cost").groupBy("company", "customer", "branch").agg(
+        F.count_distinct("doc_no").alias("documents"), F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("cost").cast(MONEY).alias("cost"))
+    names = clean.customers(customers).groupBy("customer", "branch").agg(F.min("name").alias("name"))
+    margin = (F.col("revenue") - F.col("cost")).cast(MONEY)
+    return agg.join(names, ["customer", "branch"], "left").select(
+        "company", "customer", "branch", "name", "documents", "revenue", "cost", margin.alias("margin"), pct(margin, "revenue").alias("margin_pct"))
+
+
 def margin_variation(lines: DataFrame) -> DataFrame:
     """Margin percent per company, item and day against the item's previous day with lines."""
     daily = (lines.groupBy("company", "item", "day")

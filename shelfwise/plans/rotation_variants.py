@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.costs import MONEY, QTY, first_nonzero, nz, pct, repair_daily_cost, stock_value_cost
 from shelfwise.functions.dates import as_date, date_lit
-from shelfwise.operators.items import collapse_variants
+from shelfwise.operators.items import collapse_variants, criterion_names
 from shelfwise.operators.movements import RECEIPT, SALE_ISSUE
 from shelfwise.operators.sales import daily_item_sales
 from shelfwise.operators.stock import KEY, asof_days, stock_position
@@ -213,6 +213,8 @@ def rotation_sales_led(pos_raw: DataFrame, snap_raw: DataFrame, start, end) -> D
 
 
 SKEY = ["company", "store", "item"]
+# Label of items whose criterion has no name.
+NO_CRITERION = "SIN CATEGORIA"
 
 
 def rotation_store(pos_raw: DataFrame, snap_raw: DataFrame, store_master: DataFrame, item_master: DataFrame, start, end,
@@ -286,6 +288,21 @@ def rotation_dashboard(pos_raw: DataFrame, snap_raw: DataFrame, start, end, as_o
     )
 
 
+def inventory_turnover(pos_raw: DataFrame, snap_raw: DataFrame, item_master: DataFrame, criteria: DataFrame, start, end) -> DataFrame:
+    """Units sold against average monthly stock per company, store and item, with days of stock and the item's criterion."""
+    start, end = as_date(start), as_date(end)
+    lines = clean.pos_lines(pos_raw, start, end).where(clean.main_warehouse("warehouse")).where(clean.not_z("accum_doc", keep_null=True))
+    sold = lines.groupBy(*SKEY).agg(F.sum("qty").alias("units"))
+    snaps = clean.stock_snapshots(snap_raw, start, end).where(clean.main_warehouse("warehouse")).where(F.col("month").isNotNull())
+    # Sums stay exact until they are divided, so the average does not depend on the order of rows.
+    stock = snaps.groupBy(*SKEY).agg((F.coalesce(F.sum("available"), F.lit(0)).cast("double") / F.count_distinct("month")).alias("avg_stock"))
+    rows = sold.join(stock, SKEY, "full").join(criterion_names(clean.item_master(item_master), clean.criteria(criteria)), "item", "left")
+    rows = rows.withColumn("units", nz("units"))
+    rows = rows.withColumn("turnover", F.when(F.col("avg_stock") > 0, F.col("units").cast("double") / F.col("avg_stock")))
+    days = F.when(F.col("turnover") > 0, F.lit((end - start).days + 1) / F.col("turnover"))
+    return rows.select(*SKEY, F.coalesce("criterion_name", F.lit(NO_CRITERION)).alias("criterion_name"), "units", "avg_stock", "turnover", days.alias("days_of_stock"))
+
+
 def slow_movers(fact: DataFrame, day, threshold: float = 0.05, window_days: int = 90) -> DataFrame:
     """Stocked keys on ``day`` that are not moving, with the sorted list of reasons.
 

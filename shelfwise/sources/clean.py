@@ -143,6 +143,20 @@ def categories(raw: DataFrame) -> DataFrame:
     return raw.select(code("code").alias("category"), clean_name("name").alias("category_name"))
 
 
+def _named(c: str) -> Column:
+    """A name without surrounding white space; NULL if nothing is left."""
+    name = clean_name(c)
+    return F.when(name != "", name)
+
+
+def customers(raw: DataFrame) -> DataFrame:
+    return raw.select(code("code").alias("customer"), code("branch").alias("branch"), _named("name").alias("name"))
+
+
+def criteria(raw: DataFrame) -> DataFrame:
+    return raw.select(code("code").alias("criterion"), code("category").alias("category"), _named("name").alias("criterion_name"))
+
+
 def kit_parts(raw: DataFrame) -> DataFrame:
     return raw.select(
         code("parent").alias("parent"), code("component").alias("component"),

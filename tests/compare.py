@@ -12,7 +12,8 @@ import duckdb
 
 TABLES = (
     "pos_lines", "stock_snapshots", "stock_moves", "rotation_facts", "load_ledger", "unit_dumps",
-    "store_master", "item_master", "product_lines", "kit_parts", "doc_types", "job_rules",
+    "store_master", "item_master", "product_lines", "kit_parts", "doc_types", "job_rules", "categories", "criteria",
+    "customers",
 )
 
 
