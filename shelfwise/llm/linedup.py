@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.minhash import band_keys, key_lists, linked, signatures
+from shelfwise.llm.minhash import linked
 from shelfwise.llm.tables import stored
-from shelfwise.llm.textbytes import Texts, mix
+from shelfwise.llm.textbytes import Texts, mix, slices
 from shelfwise.llm.words import map_texts
 
 #: Edits (bytes inserted, dropped or changed) within which two lines count as equal, whatever their length.
@@ -107,11 +107,7 @@ def _segment(size: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return size * k // (EDITS + 1), size * (k + 1) // (EDITS + 1) - size * k // (EDITS + 1)
 
 
-def _key(hashes: np.ndarray, size: np.ndarray, k: int) -> np.ndarray:
-    return mix(hashes + mix((size * (EDITS + 1) + k).astype(np.uint64))).view(np.int64)
-
-
-def _segments(texts: Texts, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _segments(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Keys that lines within EDITS of each other share, and the line of each; every text is one line.
 
     A line has the keys of its own segments and of those that a line of the same or a slightly smaller length would have. Of EDITS + 1 segments at least one is untouched by the edits, and it can only have moved as far as the edits before
@@ -123,31 +119,97 @@ def _segments(texts: Texts, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         for k in range(EDITS + 1):
             at, length = _segment(size - less, k)
             for move in range(max(-k, less - (EDITS - k)), min(k, less + EDITS - k) + 1):
-                fits = (at + move >= 0) & (at + move + length <= size) & (size > less)
+                fits = np.flatnonzero((at + move >= 0) & (at + move + length <= size) & (size > less))
                 start = (begin + at + move)[fits]
-                keys.append(_key(texts.hashes(start, start + length[fits]), (size - less)[fits], k))
-                lines.append(line[fits])
+                place = mix(((size - less)[fits] * (EDITS + 1) + k).astype(np.uint64))
+                keys.append(mix(texts.hashes(start, start + length[fits]) + place))
+                lines.append(fits)
     return np.concatenate(keys), np.concatenate(lines)
 
 
-def _pieces(texts: Texts, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signature bands over the pieces of every line that allows more than EDITS edits, and the line of each."""
-    long = np.flatnonzero(texts.ends - texts.starts >= (EDITS + 1) * BYTES_AN_EDIT)
-    number = np.full(len(line), -1)
-    number[long] = np.arange(len(long))
-    begin = np.arange(max(len(texts.data) - PIECE + 1, 0))
-    row = texts.row_of(begin)
-    inside = (begin + PIECE <= texts.ends[row]) & (number[row] >= 0)
-    begin, row = begin[inside], number[row[inside]]
-    found = signatures(row, texts.hashes(begin, begin + PIECE), np.ones(len(row)), len(long), BANDS * ROWS)
-    return band_keys(found, BANDS).ravel().view(np.int64), np.repeat(line[long], BANDS)
+def piece_signatures(row: np.ndarray, piece: np.ndarray, lines: int) -> np.ndarray:
+    """The least hash of each line's pieces at each of BANDS places, ROWS times over.
 
-
-def _buckets(texts: Texts) -> dict[str, object]:
-    """For every line, here a text of its own, the keys under which it meets lines that may be close."""
-    line = np.arange(len(texts.starts))
-    keys, lines = map(np.concatenate, zip(_segments(texts, line), _pieces(texts, line)))
-    return {"buckets": key_lists(keys, lines, len(line))}
+    Each time, a piece is dealt to one place only, so the cost is ROWS hashes a piece. A place that no piece was dealt to takes
+    the hash of the next place that has one.
+    """
+    empty = np.uint64(2**64 - 1)
+    found = np.full((ROWS, lines * BANDS), empty)
+    for k in range(ROWS):
+        draw = mix(piece + mix(np.array([k + 1], np.uint64)))
+        np.minimum.at(found[k], row * BANDS + (draw % np.uint64(BANDS)).astype(np.int64), draw)
+    found = found.reshape(ROWS * lines, BANDS)
+    open_rows = np.flatnonzero((found == empty).any(1) & (found != empty).any(1))
+    while len(open_rows):
+        some = found[open_rows]
+        some = np.where(some == empty, np.roll(some, -1, 1), some)
+        found[open_rows] = some
+        open_rows = open_rows[(some == empty).any(1)]
+    return found.reshape(ROWS, lines, BANDS)
+
+
+def _pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Signature bands over the pieces of every line that allows more than EDITS edits, and the line of each."""
+    size = texts.ends - texts.starts
+    long = np.flatnonzero(size >= (EDITS + 1) * BYTES_AN_EDIT)
+    pieces = size[long] - PIECE + 1
+    row = np.repeat(np.arange(len(long)), pieces)
+    begin = np.arange(len(row)) + (texts.starts[long] - np.cumsum(pieces) + pieces)[row]
+    found = piece_signatures(row, texts.hashes(begin, begin + PIECE), len(long))
+    keys = np.broadcast_to(mix(np.arange(1, BANDS + 1, dtype=np.uint64)), found.shape[1:])
+    for k in range(ROWS):
+        keys = mix(keys + found[k])
+    return keys.ravel(), np.repeat(long, BANDS)
+
+
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of ``values``, which end at ``ends``."""
+    offsets = (np.concatenate([[0], ends]) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _key_packer(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Send the keys of lines to ``parts`` parts: 4 bytes for a key, 2 for its line's place in a block of 65,536 marks."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, texts in slices(batch["body"]):
+                mark = batch["mark"].slice(first, last - first).to_numpy()
+                keys, line = map(np.concatenate, zip(_segments(texts), _pieces(texts)))
+                mark = mark[line]
+                part = (keys & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
+                order = np.lexsort([part, mark >> 16])
+                keys, mark, part = keys[order], mark[order], part[order].astype(np.int32)
+                new = (part[1:] != part[:-1]) | (mark[1:] >> 16 != mark[:-1] >> 16)
+                ends = np.append(np.flatnonzero(new) + 1, len(keys)) if len(keys) else np.zeros(0, np.int64)
+                columns = [pa.array(part[ends - 1]), pa.array(mark[ends - 1] >> 16)]
+                columns += [_packed((keys >> np.uint64(32)).astype(np.uint32), ends), _packed((mark & 0xFFFF).astype(np.uint16), ends)]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "block", "keys", "places"])
+
+    return packed
+
+
+def _shared_keys(rows: pa.Table) -> pa.Table:
+    """Of the keys of one part, those that several lines have: bucket, mark and lead (the bucket's smallest mark)."""
+    rows = rows.combine_chunks()
+    keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32)
+    places = np.frombuffer(b"".join(rows["places"].to_pylist()), np.uint16)
+    counts = np.array([len(x) // 2 for x in rows["places"].to_pylist()])
+    mark = np.repeat(rows["block"].to_numpy() << 16, counts) + places
+    order = np.argsort(keys, kind="stable")
+    keys, mark = keys[order], mark[order]
+    again = keys[1:] == keys[:-1]
+    some = np.append(again, False) | np.append(False, again)
+    keys, mark = keys[some], mark[some]
+    order = np.lexsort([mark, keys])
+    keys, mark = keys[order], mark[order]
+    begins = np.ones(len(keys), bool)
+    begins[1:] = keys[1:] != keys[:-1]
+    once = begins.copy()
+    once[1:] |= mark[1:] != mark[:-1]
+    lead = mark[begins][np.cumsum(begins) - 1]
+    bucket = (rows["part"][0].as_py() << 32 if len(rows) else 0) + keys.astype(np.int64)
+    return pa.table({"bucket": bucket[once], "mark": mark[once], "lead": lead[once]})
 
 
 def _bodies(texts: Texts) -> dict[str, object]:
@@ -172,32 +234,37 @@ def _verifier(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Keep the pairs (a, b) of lines that are close; bodies are fetched only for pairs of fitting sizes."""
 
     def verified(pairs: DataFrame) -> DataFrame:
-        sizes = lines.select("line", "size")
+        sizes = lines.select("mark", "size")
         pairs = pairs.join(sizes.toDF("a", "of_a"), "a").join(sizes.toDF("b", "of_b"), "b")
         most = F.greatest(F.lit(EDITS), F.floor(F.least("of_a", "of_b") / BYTES_AN_EDIT))
         pairs = pairs.where(F.abs(F.col("of_a") - F.col("of_b")) <= most).select("a", "b")
-        both = pairs.join(lines.select(F.col("line").alias("a"), F.col("body").alias("x")), "a")
-        both = both.join(lines.select(F.col("line").alias("b"), F.col("body").alias("y")), "b")
+        both = pairs.join(lines.select(F.col("mark").alias("a"), F.col("body").alias("x")), "a")
+        both = both.join(lines.select(F.col("mark").alias("b"), F.col("body").alias("y")), "b")
         return both.select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long")
 
     return verified
 
 
 def close_lines(texts: DataFrame) -> DataFrame:
-    """Groups of different lines of ``texts`` (text) that are close: id (a line's hash) and component.
+    """Groups of different lines of ``texts`` (text) that are close: id (a line's hash) and component (that of one line of the group).
 
-    Lines within EDITS edits always meet in a bucket. Of lines that differ by more, those with one changed passage practically
-    always do; with all edits they may have, spread evenly so that they break the most pieces, 93 % of pairs do.
+    Lines within EDITS edits always meet under a key. Of lines that differ by more, those with one changed passage practically
+    always do; with all edits they may have, spread evenly so that they break the most pieces, about nine in ten pairs do.
+    Most keys belong to one line only, so they travel packed, and only those that lines share become rows.
     """
     lines = map_texts(texts, "line long, body binary", _bodies).repartition("line").dropDuplicates(["line"])
-    lines = stored(lines.withColumn("size", F.length("body")), "lines")
-    members = map_texts(lines.select(F.col("line").alias("mark"), F.col("body").alias("text")), "buckets array<long>", _buckets)
-    members = members.select("mark", F.explode("buckets").alias("bucket"))
-    bucket = Window.partitionBy("bucket")
-    members = members.select("bucket", "mark", F.min("mark").over(bucket).alias("lead"), F.max("mark").over(bucket).alias("last"))
-    shared = stored(members.where("lead <> last").drop("last"), "shared-lines")
-    needed = shared.select(F.col("mark").alias("line")).distinct()
-    return linked(shared, _verifier(stored(lines.join(needed, "line", "left_semi"), "paired-lines")))
+    lines = stored(lines.withColumns({"size": F.length("body"), "mark": F.monotonically_increasing_id()}), "lines")
+    parts = 256 + lines.count() // 50_000
+    keys = lines.select("mark", "body").mapInArrow(_key_packer(parts), "part int, block long, keys binary, places binary")
+    shared = keys.groupBy("part").applyInArrow(_shared_keys, "bucket long, mark long, lead long")
+    shared = stored(shared.where("bucket is not null"), "shared-lines")
+    buckets = shared.where("mark <> lead")
+    needed = buckets.select("mark").union(buckets.select("lead")).distinct()
+    paired = stored(lines.join(needed, "mark", "left_semi"), "paired-lines")
+    groups = linked(shared, _verifier(paired))
+    named = groups.join(paired.select(F.col("mark").alias("id"), "line"), "id")
+    leads = paired.select(F.col("mark").alias("component"), F.col("line").alias("lead"))
+    return named.join(leads, "component").select(F.col("line").alias("id"), F.col("lead").alias("component"))
 
 
 def drop_repeated_lines(docs: DataFrame, counts: bool = True) -> DataFrame:

@@ -136,6 +136,37 @@ def test_longer_lines_may_differ_by_more_edits(spark):
     assert got == {0: 0, 1: 60, 2: 0}
 
 
+def test_close_lines_are_those_that_all_pairs_would_give(spark):
+    """Lines of 20 to 400 bytes, each with copies that up to two edits or one changed passage tell apart."""
+    rng = random.Random(11)
+    lines = set()
+    for size in (20, 21, 45, 59, 60, 61, 130, 400):
+        for _ in range(6):
+            line = rng.choices("abcdefg hij", k=size)
+            lines.add("".join(line))
+            for _ in range(4):
+                copy = list(line)
+                for _ in range(rng.randint(1, 2)):
+                    at = rng.randrange(len(copy))
+                    copy[at : at + rng.randint(0, 1)] = rng.choices("xyz", k=rng.randint(0, 1))
+                lines.add("".join(copy))
+            at, most = rng.randrange(size - 5), linedup.edits_allowed(size, size)
+            lines.add("".join(line[:at]) + "q" * min(most, 5) + "".join(line[at + min(most, 5) :]))
+    lines = sorted(x for x in lines if len(x) >= linedup.LEAST_CHARS and x.strip())
+    group = {x: x for x in lines}
+    for i, x in enumerate(lines):
+        for y in lines[:i]:
+            if group[x] != group[y] and linedup.edits_within(x.encode(), y.encode(), linedup.edits_allowed(len(x), len(y))):
+                old, new = group[x], group[y]
+                group = {k: new if g == old else g for k, g in group.items()}
+    first, expected = {}, []
+    for i, x in enumerate(lines):
+        expected.append(int(first.setdefault(group[x], i) != i))
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in linedup.drop_repeated_lines(rows).collect()}
+    assert [got[i] for i in range(len(lines))] == expected
+
+
 def test_short_lines_go_only_if_equal(spark):
     chinese = "这是一个没有空格的长句子它会在别的文件里再次出现"
     texts = [f"Rights reserved.\n\nPart 1\n{chinese}", f"Part 2\n\n \nRights reserved.\nab{chinese}"]
