@@ -23,7 +23,7 @@ from shelfwise.operators import arrivals, documents, monitor, quality, service_r
 from shelfwise.operators import ledger as ledger_ops
 from shelfwise.operators import items as items_ops
 from shelfwise.operators import movements as moves_ops
-from shelfwise.plans import audits, loads, margin, nightly, rotation, sales
+from shelfwise.plans import audits, late_lines, loads, margin, nightly, rotation, sales, supply
 from shelfwise.plans import rotation_variants as variants
 from shelfwise.sources import clean
 from shelfwise.session import work_path
@@ -202,6 +202,40 @@ def inventory_turnover(spark: SparkSession, source_dir: str, start="2025-10-01",
     return variants.inventory_turnover(t.pos_lines, t.stock_snapshots, t.item_master, t.read("criteria"), start, end)
 
 
+def fifo_costing(spark: SparkSession, source_dir: str, opening_month="2025-12-01", start="2026-01-01",
+                 end="2026-03-31") -> DataFrame:
+    """Cost of goods sold and closing stock value by first in, first out, beside the booked cost."""
+    t = Tables(spark, source_dir)
+    return supply.fifo_costing(t.stock_moves, t.stock_snapshots, opening_month, start, end)
+
+
+def replenishment_plan(spark: SparkSession, source_dir: str, start="2026-03-02", end="2026-03-31",
+                       first_month="2026-01-01") -> DataFrame:
+    """Units to move between a company's warehouses, and units to buy, so that each covers its recent sales."""
+    t = Tables(spark, source_dir)
+    return supply.replenishment_plan(t.pos_lines, t.stock_snapshots, start, end, first_month)
+
+
+def late_sales_impact(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """What late POS lines change per store and day; company-days to load again are written to ``reload_days``."""
+    t = Tables(spark, source_dir)
+    root = _out(spark, "late-sales", target)
+    late_lines.late_sales_impact(t.pos_lines, t.item_master).write.mode("overwrite").parquet(f"{root}/impact")
+    impact = spark.read.parquet(f"{root}/impact")
+    late_lines.missed_days(impact).write.mode("overwrite").parquet(f"{root}/reload_days")
+    return impact
+
+
+def resent_lines(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """POS lines sent again under a new id: copies go to ``quarantine``, all others to ``pos_lines`` for the loads."""
+    root = _out(spark, "resent-lines", target)
+    late_lines.mark_resent(Tables(spark, source_dir).pos_lines).write.mode("overwrite").parquet(f"{root}/marked")
+    marked = spark.read.parquet(f"{root}/marked")
+    marked.where("original_id is null").drop("original_id", "days_after").write.mode("overwrite").parquet(f"{root}/pos_lines.parquet")
+    late_lines.resent_lines(marked).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
 def line_profitability(spark: SparkSession, source_dir: str, start="2026-02-22",
                        end="2026-03-08") -> DataFrame:
     """Revenue, cost, profit and margin percent per day, store, category and line."""
@@ -432,10 +466,13 @@ def load_ledger_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reload_plan(spark: SparkSession, source_dir: str, pipeline="rotation", check_start="2025-12-01",
-                check_end="2026-01-28", rolling_start="2026-01-24", rolling_end="2026-01-28") -> DataFrame:
-    """Company-days to load: rolling days united with missing or failed days."""
+                check_end="2026-01-28", rolling_start="2026-01-24", rolling_end="2026-01-28",
+                late_days: str | None = None) -> DataFrame:
+    """Company-days to load: rolling days united with missing or failed days, and those of a ``late_days`` table, as
+    ``late_sales_impact`` writes it."""
+    late = spark.read.parquet(late_days) if late_days else None
     return ledger_ops.reload_plan(Tables(spark, source_dir).load_ledger, pipeline, check_start, check_end,
-                                  rolling_start, rolling_end)
+                                  rolling_start, rolling_end, late=late)
 
 
 def run_summary(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -32,11 +32,11 @@ def load_ledger_state(ledger: DataFrame) -> DataFrame:
 
 
 def reload_plan(ledger: DataFrame, pipeline: str, check_start, check_end, rolling_start, rolling_end,
-                companies: DataFrame | None = None) -> DataFrame:
+                companies: DataFrame | None = None, late: DataFrame | None = None) -> DataFrame:
     """Company-days to load: rolling days united with days whose latest attempt is not ``done``.
 
-    Companies default to those in the ledger for the pipeline. ``reason`` is
-    ``rolling``, ``missing`` or ``rolling+missing``.
+    Companies default to those in the ledger for the pipeline. ``late`` adds company-days whose source rows came after
+    their last load. ``reason`` joins those that hold of ``rolling``, ``missing`` and ``late`` with ``+``.
     """
     led = ledger.where(F.col("pipeline") == pipeline)
     if companies is None:
@@ -48,7 +48,11 @@ def reload_plan(ledger: DataFrame, pipeline: str, check_start, check_end, rollin
     rdays = F.explode(F.sequence(date_lit(rolling_start), date_lit(rolling_end), F.expr("INTERVAL 1 DAY")))
     rolling = companies.select("company", rdays.alias("day")).withColumn("_r", F.lit("rolling"))
     both = rolling.join(missing, ["company", "day"], "full")
-    return both.select("company", "day", F.concat_ws("+", "_r", "_m").alias("reason"))
+    reasons = ["_r", "_m"]
+    if late is not None:
+        both = both.join(late.select("company", "day", F.lit("late").alias("_l")).distinct(), ["company", "day"], "full")
+        reasons.append("_l")
+    return both.select("company", "day", F.concat_ws("+", *reasons).alias("reason"))
 
 
 def expired(as_of, retention_days: int) -> F.Column:
