@@ -253,14 +253,15 @@ def close_lines(texts: DataFrame) -> DataFrame:
     Most keys belong to one line only, so they travel packed, and only those that lines share become rows.
     """
     lines = map_texts(texts, "line long, body binary", _bodies).repartition("line").dropDuplicates(["line"])
-    lines = stored(lines.withColumns({"size": F.length("body"), "mark": F.monotonically_increasing_id()}), "lines")
+    lines = stored(lines.withColumns({"size": F.length("body"), "mark": F.monotonically_increasing_id()}), "lines", "zstd")
     parts = 256 + lines.count() // 50_000
     keys = lines.select("mark", "body").mapInArrow(_key_packer(parts), "part int, block long, keys binary, places binary")
     shared = keys.groupBy("part").applyInArrow(_shared_keys, "bucket long, mark long, lead long")
     shared = stored(shared.where("bucket is not null"), "shared-lines")
     buckets = shared.where("mark <> lead")
-    needed = buckets.select("mark").union(buckets.select("lead")).distinct()
-    paired = stored(lines.join(needed, "mark", "left_semi"), "paired-lines")
+    # Once written, the marks have a known size, by which Spark sends them to the lines or, if there are too many, shuffles both.
+    needed = stored(buckets.select("mark").union(buckets.select("lead")).distinct(), "paired-marks")
+    paired = stored(lines.join(needed, "mark", "left_semi"), "paired-lines", "zstd")
     groups = linked(shared, _verifier(paired))
     named = groups.join(paired.select(F.col("mark").alias("id"), "line"), "id")
     leads = paired.select(F.col("mark").alias("component"), F.col("line").alias("lead"))

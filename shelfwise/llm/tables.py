@@ -10,13 +10,14 @@ from shelfwise.session import work_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write rows once to the shared checkpoint folder and read them back.
 
-    Later steps then neither repeat the work nor depend on an executor that may be lost.
+    Later steps then neither repeat the work nor depend on an executor that may be lost. Tables of texts take half the room
+    with the codec ``zstd``.
     """
     path = work_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
