@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,39 @@ def test_banded_edits_equal_the_full_table():
         assert linedup.edits_within(a, b, most) == (edits(a, b) <= most)
 
 
+def test_pairs_compared_together_equal_pairs_compared_alone():
+    rng = random.Random(6)
+    pairs = [(b"", b""), (b"", b"ab"), (b"", b"abc"), (b"ab", b""), (b"x" * 5200, b"x" * 5190 + b"y" * 200)] * 5
+    for size in (1, 20, 59, 60, 101, 400):
+        for _ in range(60):
+            one = two = bytes(rng.choices(b"abcd", k=size))
+            for _ in range(rng.randrange(2 * linedup.edits_allowed(size, size))):
+                at = rng.randrange(len(two) + 1)
+                two = two[:at] + bytes(rng.choices(b"abcd", k=rng.randrange(2))) + two[at + rng.randrange(2) :]
+            pairs.append((one, two))
+    near = linedup.near_pairs(*(pa.array(x, pa.binary()) for x in zip(*pairs)))
+    assert near.tolist() == [linedup.edits_within(a, b, linedup.edits_allowed(len(a), len(b))) for a, b in pairs]
+
+
+def test_texts_that_share_a_bucket_but_little_else_are_never_paired(spark):
+    """Forty texts with half of their shingles in common, and a copy of one of them with one more."""
+    sets = [list(range(50)) + list(range(100 * k, 100 * k + 50)) for k in range(1, 41)]
+    sets.append([*sets[0], 7777])
+    row = np.repeat(np.arange(41), [len(x) for x in sets])
+    bits = minhash.parities(row, minhash.mix(np.concatenate(sets).astype(np.uint64)), 41, minhash.SET_BITS // 64).to_pylist()
+    traits = spark.createDataFrame([(i, (len(x), b)) for i, (x, b) in enumerate(zip(sets, bits))], "mark long, traits struct<size int, bits array<long>>")
+    shared = spark.createDataFrame([(1, i, 0) for i in range(41)], "bucket long, mark long, lead long")
+    seen = []
+
+    def verified(pairs):
+        seen.extend((r.a, r.b) for r in pairs.collect())
+        return pairs
+
+    groups = minhash.linked(shared, traits, minhash.sets_may_link(0.8), verified)
+    assert seen == [(40, 0)]
+    assert {(r.id, r.component) for r in groups.collect()} == {(40, 0)}
+
+
 def test_repeated_passages_go_from_their_second_place_on(docs):
     rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.repeat_summary(rows).collect()}
