@@ -86,7 +86,8 @@ def start_incidents(spark: SparkSession, landing_path: str, dump_schema: StructT
                     available_now: bool = True) -> StreamingQuery:
     """Start the alert stream over dump files landing in ``landing_path``, writing change rows to ``out_path``."""
     dumps = spark.readStream.schema(dump_schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(landing_path)
-    changes = incident_stream(evaluate_dumps(valid_jobs(job_rules), dumps))
+    # A few dumps already make a row for every job of their servers, so they are dealt over all tasks first.
+    changes = incident_stream(evaluate_dumps(valid_jobs(job_rules), dumps.repartition("dump_id")))
     writer = (changes.writeStream.format("parquet").outputMode("append").option("path", out_path)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
