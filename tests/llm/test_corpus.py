@@ -201,6 +201,18 @@ def test_close_lines_are_those_that_all_pairs_would_give(spark):
     assert [got[i] for i in range(len(lines))] == expected
 
 
+def test_lines_of_many_pairs_travel_once_a_tile(spark, monkeypatch):
+    lines = spark.range(120).selectExpr("id as mark", "100 as size", "cast(rpad(id, 100, 'x') as binary) as body")
+    pairs = lines.select(F.col("mark").alias("a")).join(lines.select(F.col("mark").alias("b")), F.col("a") > F.col("b"))
+    for tile_bytes, most in ((1 << 24, 120), (1 << 17, 600)):
+        monkeypatch.setattr(linedup, "TILE_BYTES", tile_bytes)
+        rows = linedup.tiled(pairs, lines)[0].collect()
+        bodies = [(r.tile, r.a) for r in rows if r.b is None]
+        assert len(rows) - len(bodies) == 120 * 119 // 2
+        assert len(bodies) == len(set(bodies)) <= most
+        assert {(r.tile, x) for r in rows if r.b is not None for x in (r.a, r.b)} == set(bodies)
+
+
 def test_short_lines_go_only_if_equal(spark):
     chinese = "这是一个没有空格的长句子它会在别的文件里再次出现"
     texts = [f"Rights reserved.\n\nPart 1\n{chinese}", f"Part 2\n\n \nRights reserved.\nab{chinese}"]
